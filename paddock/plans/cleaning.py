@@ -51,6 +51,13 @@ def clean(raw: DataFrame, dataset: str | Dataset, data_source: str,
     return out.select(*[c for c in out.columns if c not in lineage], *lineage)
 
 
+def cleaned_schema(spark, dataset: str | Dataset):
+    """The cleaned table's schema (declared types, lineage included)."""
+    ds = DATASETS[dataset] if isinstance(dataset, str) else dataset
+    empty = spark.createDataFrame([], ds.raw_schema)
+    return clean(empty, ds, "", "1970-01-01").schema
+
+
 def partition_column_last(df: DataFrame, partition_column: str) -> DataFrame:
     """Move the partition column to the end, keeping the others in order.
 

@@ -25,6 +25,17 @@ RACE_RESULTS_COLUMNS = [
     "race_time", "points", "position", "file_date", "created_date",
 ]
 
+RACE_RESULTS_SCHEMA = (
+    "race_id BIGINT, race_year INT, race_name STRING, race_date TIMESTAMP, circuit_location STRING, "
+    "driver_id BIGINT, driver_name STRING, driver_number INT, driver_nationality STRING, team STRING, "
+    "grid INT, fastest_lap INT, race_time STRING, points FLOAT, position INT, file_date STRING, "
+    "created_date TIMESTAMP"
+)
+STANDINGS_SCHEMA = (
+    "race_year INT, driver_name STRING, driver_nationality STRING, total_points DOUBLE, wins BIGINT, "
+    "rankings INT"
+)
+
 
 def standings_order() -> list:
     """Points then wins, both descending; a NULL total sorts after every number."""

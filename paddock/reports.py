@@ -89,6 +89,11 @@ def scored_results(spark, archive_dir) -> DataFrame:
 
 
 # checks ------------------------------------------------------------------
+def partition_counts(spark, archive_dir) -> DataFrame:
+    """Rows per race in the cleaned results as the keyed loads leave them."""
+    return checks.partition_counts(_h(spark, archive_dir).stored_upsert("results"), "race_id")
+
+
 def duplicate_keys(spark, archive_dir) -> DataFrame:
     return checks.duplicate_result_keys(_h(spark, archive_dir).raw("results"))
 

@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    # Partitioned fact tables hold one folder per race. Listing up to this many
+    # folders on the driver is faster than a distributed listing job; raise the
+    # parallel listing only for far larger tables or high-latency stores.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
