@@ -26,17 +26,22 @@ def rank_within_group(df: DataFrame, partition: list[str], order: list[Column],
 def rank_global(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """SQL ``rank()`` over the whole table, computed without a single-task window.
 
-    Equal ranking keys always land in one range partition, so a local rank plus
-    the row count of all earlier partitions is the global rank.
+    The rows are range-partitioned on the ranking keys, so equal keys share a
+    partition, and checkpointed to the shared checkpoint folder: both the local
+    ranks and the per-partition row counts then read the very same partitions
+    (a re-planned range partitioning could sample different bounds). A local
+    rank plus the row count of all earlier partitions is the global rank.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid").orderBy(*order)
-    ranked = ranged.withColumn("_local", F.rank().over(local_w)).withColumn(
-        "_part_rows", F.count(F.lit(1)).over(Window.partitionBy("_pid"))
-    )
-    # One row per partition: a bounded table, so the single-task window here is safe.
+    from ..session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).checkpoint(eager=True)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    local = tagged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(*order)))
+    # One row per partition: a table bounded by the partition count, so the
+    # single-task running sum and the broadcast below are safe at any scale.
     offsets = (
-        ranked.select("_pid", "_part_rows").distinct()
+        tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_part_rows"))
         .withColumn(
             "_offset",
             F.coalesce(
@@ -49,9 +54,9 @@ def rank_global(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         .select("_pid", "_offset")
     )
     return (
-        ranked.join(F.broadcast(offsets), "_pid")
+        local.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_pid", "_local", "_part_rows", "_offset")
+        .drop("_pid", "_local", "_offset")
     )
 
 
