@@ -38,16 +38,20 @@ def validate_keyed_batch(
     * With ``pair_key`` (results): per pair only the row with the lowest
       ``merge_key[0]`` survives; if differing rows share that lowest id, every
       row of the pair is rejected. Rows that lose to a lower id are neither kept
-      nor rejected.
+      nor rejected. Surviving rows of different pairs that share a
+      ``merge_key`` are rejected too: one merge key, one row.
 
     Returns ``(accepted, rejected)``; ``rejected`` carries a ``reason`` column and
     holds distinct rows. All grouping includes ``drop_column``, so batches of
     several drops are validated independently in one job. Only one shuffle is
     planned: rows are hash-partitioned on the group key, which also satisfies the
-    exact dedupe and the window that follows.
+    exact dedupe and the windows that follow.
     """
     values = list(value_columns or [c for c in batch.columns if c != "ingestion_date"])
-    group = [drop_column, *(pair_key or merge_key)]
+    # With a pair key, hash on the columns it shares with the merge key (the
+    # race): that one shuffle serves the exact dedupe and both windows below.
+    shared = [c for c in pair_key if c in merge_key] if pair_key else list(merge_key)
+    group = [drop_column, *(shared or pair_key)]
 
     has_null = _any_null(required)
     null_rows = batch.where(has_null).dropDuplicates(values).withColumn("reason", F.lit("null_key"))
@@ -56,24 +60,30 @@ def validate_keyed_batch(
         .repartition(*[F.col(c) for c in group])
         .dropDuplicates(values)
     )
-    w = Window.partitionBy(*group)
+    by_key = Window.partitionBy(drop_column, *merge_key)
     if pair_key:
         id_col = merge_key[0]
-        keyed = keyed.withColumn("_min_id", F.min(id_col).over(w))
+        by_pair = Window.partitionBy(drop_column, *pair_key)
+        keyed = keyed.withColumn("_min_id", F.min(id_col).over(by_pair))
         keyed = keyed.withColumn(
-            "_at_min", F.count(F.when(F.col(id_col) == F.col("_min_id"), F.lit(1))).over(w)
+            "_at_min", F.count(F.when(F.col(id_col) == F.col("_min_id"), F.lit(1))).over(by_pair)
+        )
+        pair_conflict = F.col("_at_min") > 1
+        winners = keyed.where(~pair_conflict & (F.col(id_col) == F.col("_min_id")))
+        # Winners of different pairs that still share a merge key cannot both be merged.
+        winners = winners.withColumn("_rows", F.count(F.lit(1)).over(by_key))
+        accepted = winners.where(F.col("_rows") == 1)
+        rejected = keyed.where(pair_conflict).drop("_min_id", "_at_min").unionByName(
+            winners.where(F.col("_rows") > 1).drop("_min_id", "_at_min", "_rows")
         )
-        conflict = F.col("_at_min") > 1
-        accepted = keyed.where(~conflict & (F.col(id_col) == F.col("_min_id")))
-        rejected = keyed.where(conflict)
-        helpers = ["_min_id", "_at_min"]
+        helpers = ["_min_id", "_at_min", "_rows"]
     else:
-        keyed = keyed.withColumn("_rows", F.count(F.lit(1)).over(w))
+        keyed = keyed.withColumn("_rows", F.count(F.lit(1)).over(by_key))
         accepted = keyed.where(F.col("_rows") == 1)
-        rejected = keyed.where(F.col("_rows") > 1)
+        rejected = keyed.where(F.col("_rows") > 1).drop("_rows")
         helpers = ["_rows"]
     accepted = accepted.drop(*helpers)
-    rejected = rejected.drop(*helpers).withColumn("reason", F.lit("conflict"))
+    rejected = rejected.withColumn("reason", F.lit("conflict"))
     return accepted, null_rows.unionByName(rejected)
 
 

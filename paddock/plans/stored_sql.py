@@ -38,13 +38,17 @@ marked_results AS (
   SELECT *, min(result_id) OVER (PARTITION BY file_date, race_id, driver_id) AS min_id
   FROM keyed_results
 ),
-accepted_results AS (
+pair_winners AS (
   SELECT * EXCLUDE (min_id, at_min) FROM (
     SELECT *, count(*) FILTER (WHERE result_id = min_id)
                 OVER (PARTITION BY file_date, race_id, driver_id) AS at_min
     FROM marked_results)
   WHERE at_min = 1 AND result_id = min_id
 ),
+accepted_results AS (
+  SELECT * FROM pair_winners
+  QUALIFY count(*) OVER (PARTITION BY file_date, result_id, race_id) = 1
+),
 stored_results AS (
   SELECT * FROM accepted_results
   QUALIFY row_number() OVER (PARTITION BY result_id, race_id ORDER BY file_date DESC) = 1

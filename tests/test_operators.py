@@ -23,13 +23,20 @@ def _brute_results(rows):
     for r in rows:
         if r not in nulls:
             groups[(r[0], r[2], r[3])].add(r)
+    winners = []
     for rs in groups.values():
         low = min(r[1] for r in rs)
         at_low = [r for r in rs if r[1] == low]
         if len(at_low) > 1:
             rejected += [(r, "conflict") for r in rs]
         else:
-            accepted.append(at_low[0])
+            winners.append(at_low[0])
+    per_key = Counter((r[0], r[1], r[2]) for r in winners)
+    for r in winners:
+        if per_key[(r[0], r[1], r[2])] > 1:
+            rejected.append((r, "conflict"))
+        else:
+            accepted.append(r)
     return sorted(accepted), sorted(rejected, key=str)
 
 

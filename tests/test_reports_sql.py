@@ -58,3 +58,17 @@ CASES = {
 def test_report_matches_sql(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_sql_on_odd_rows(spark, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    import os
+
+    from conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    fn, sql = CASES[name]
+    assert_same(fn(spark, odd), odd, sql)
