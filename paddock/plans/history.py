@@ -117,6 +117,21 @@ class DropHistory:
             self.newest_snapshot("constructors"), self.newest_snapshot("races"),
         )
 
+    def scored_table(self) -> DataFrame:
+        """The merged scored table after every drop: names and season from the
+        inserting drop, position, points and score from the latest, and whether a
+        later drop matched (``updated``)."""
+        from ..operators.keyed import first_and_latest
+
+        sources = self.scored_sources_by_drop().withColumn("points", F.col("points").cast("int"))
+        merged = first_and_latest(sources, ("driver_id", "race_id"),
+                                  ["race_year", "team_name", "driver_name"],
+                                  ["position", "points", "calculated_points"])
+        return merged.withColumn("updated", F.col("_versions") > 1).select(
+            "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
+            "calculated_points", "updated",
+        )
+
     def scored_sources_by_drop(self) -> DataFrame:
         """Each drop's top-ten finishes with ids, named from that drop's snapshots."""
         return marts.scored_results(

@@ -7,7 +7,7 @@ plans as a group limit applied before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_win
@@ -186,6 +186,25 @@ def pole_positions(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def season_points_progression(history: DataFrame, races: DataFrame) -> DataFrame:
+    """Running points of each driver through a season, race by race.
+
+    One row per stored wide result, with the race's round (from ``races``), the
+    driver's points in it and the season total so far; races are ordered by
+    round, then id. Each window holds one driver's season: a few dozen rows.
+    """
+    rounds = races.select("race_id", "round")
+    order = Window.partitionBy("race_year", "driver_id").orderBy(
+        F.col("round").asc_nulls_last(), F.col("race_id").asc()
+    )
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return history.join(rounds, "race_id", "left").select(
+        "race_year", "driver_id", "driver_name", "race_id", "round", "points",
+        F.coalesce(F.sum("points").over(running), F.lit(0.0)).cast("double").alias("season_points"),
+        F.row_number().over(order).alias("race_number"),
+    )
+
+
 def lap_time_quantiles(lap_times: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile lap time per race, from a mergeable sketch."""
     timed = lap_times.where(F.col("milliseconds").isNotNull())
@@ -316,6 +335,16 @@ JOIN race_results_history b ON a.race_id = b.race_id AND a.team = b.team AND a.d
 GROUP BY a.race_year, a.team, a.driver_id, b.driver_id
 """)
 
+SEASON_POINTS_PROGRESSION_SQL = _sql("""
+SELECT h.race_year, h.driver_id, h.driver_name, h.race_id, r.round, h.points,
+       coalesce(sum(h.points) OVER running, 0)::DOUBLE AS season_points,
+       row_number() OVER (PARTITION BY h.race_year, h.driver_id
+                          ORDER BY r.round NULLS LAST, h.race_id) AS race_number
+FROM race_results_history h LEFT JOIN newest_races r ON h.race_id = r.race_id
+WINDOW running AS (PARTITION BY h.race_year, h.driver_id ORDER BY r.round NULLS LAST, h.race_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")
+
 POLE_POSITIONS_SQL = _sql("""
 SELECT race_year, q.driver_id, count(*) AS poles
 FROM stored_qualifying q JOIN newest_races r ON q.race_id = r.race_id

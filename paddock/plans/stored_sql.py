@@ -75,7 +75,7 @@ stored_results AS (
     + """
 drop_races AS (
   SELECT DISTINCT ON (file_date, raceId) file_date, raceId AS race_id, year AS race_year,
-         name AS race_name, circuitId AS circuit_id, date AS race_day
+         round, name AS race_name, circuitId AS circuit_id, date AS race_day
   FROM races
 ),
 drop_circuits AS (

@@ -223,6 +223,11 @@ def pole_positions(spark, archive_dir) -> DataFrame:
     return insights.pole_positions(h.stored_upsert("qualifying"), h.newest_snapshot("races"))
 
 
+def season_points_progression(spark, archive_dir) -> DataFrame:
+    h = _h(spark, archive_dir)
+    return insights.season_points_progression(h.race_results_history(), h.newest_snapshot("races"))
+
+
 def lap_time_quantiles(spark, archive_dir) -> DataFrame:
     return insights.lap_time_quantiles(_h(spark, archive_dir).stored_upsert("lap_times"))
 

@@ -196,11 +196,23 @@ def write_parquet_path_run(spark: SparkSession, archive_dir: str, first: str = "
 
 
 def catalog_table_read(spark: SparkSession, archive_dir: str, file_date: str = "2021-04-18") -> DataFrame:
-    """Store the cleaned drivers, register them by name, and read them by qualified name."""
+    """Store the cleaned drivers, register them by name, and read them back by name.
+
+    The table is read by bare name with its database made current (the
+    previous current database is restored afterwards); the rows equal a read
+    of the table's folder.
+    """
+    from .sources.files import catalog_table_scan
+
     lake = _lake(spark, "catalog")
     ingest_dimension(spark, lake, ArchiveDrops(spark, archive_dir), "drivers", file_date,
                      "archive", register=True)
-    return spark.table(f"{lake.processed_db}.drivers_cleaned")
+    previous = spark.catalog.currentDatabase()
+    try:
+        df = catalog_table_scan(spark, lake.processed_db, "drivers_cleaned", make_current=True)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return df
 
 
 def replace_results(spark: SparkSession, archive_dir: str) -> DataFrame:

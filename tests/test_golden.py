@@ -102,3 +102,18 @@ def test_scored_merge_updates_only_known_rows(spark, archive):
 def test_scored_merge_truncates_half_points(spark, archive_drop1):
     rows = {(r.driver_id, r.race_id): r for r in runs.refresh_scored_results(spark, archive_drop1).collect()}
     assert rows[(3, 2)].points == 1
+
+
+def test_scored_merge_equals_replay(spark, archive):
+    cols = ["race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
+            "calculated_points"]
+    stored = runs.refresh_scored_results(spark, archive)
+    got = sorted(tuple(r[c] for c in cols) + (r.updated_date is not None,) for r in stored.collect())
+    replay = DropHistory(spark, archive).scored_table().collect()
+    assert got == sorted(tuple(r[c] for c in cols) + (r.updated,) for r in replay)
+
+
+def test_catalog_read_equals_path_read(spark, archive):
+    df = runs.catalog_table_read(spark, archive, "2021-03-28")
+    assert df.count() == 4 and "name" in df.columns
+    assert spark.catalog.currentDatabase() == "default"
