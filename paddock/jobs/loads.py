@@ -21,8 +21,8 @@ from ..datasets import DATASETS, DIMENSIONS, FACTS
 from ..lake import PROCESSED, Lake, register_table
 from ..operators.keyed import validate_keyed_batch
 from ..plans.cleaning import clean
-from ..sinks.tables import (overwrite_table, read_table, replace_partitions, staging_path,
-                            table_exists, upsert)
+from ..sinks.tables import (overwrite_races, overwrite_table, read_table, release_staging,
+                            replace_races, staging_path, table_exists, upsert_races)
 
 MODES = ("full", "replace", "upsert")
 
@@ -46,38 +46,44 @@ def ingest_dimension(spark: SparkSession, lake: Lake, source, name: str, file_da
     return path
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def _materialize(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, str]:
     """Write a batch once so later steps read Parquet, not the raw text, and lineage is cut."""
     staged = staging_path(path)
     df.write.mode("overwrite").parquet(staged)
-    return spark.read.schema(df.schema).parquet(staged)
+    return spark.read.schema(df.schema).parquet(staged), staged
 
 
 def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: str,
                 data_source: str, mode: str = "upsert", clock=None) -> dict:
-    """Load one drop of a fact table; returns the stored path and the batch's DataFrames."""
+    """Load one drop of a fact table; returns the stored table's path."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     ds = DATASETS[name]
     path = lake.processed(ds.table)
     batch = cleaned_batch(spark, source, name, file_date, data_source, clock)
     if mode == "full":
-        overwrite_table(batch, path, ds.partition_by)
-        return {"path": path, "batch": batch}
+        overwrite_races(lake, batch, path)
+        return {"path": path}
     if mode == "replace":
-        staged = _materialize(spark, batch, path)
+        staged, staged_path = _materialize(spark, batch, path)
         rejected = staged.where(F.col("race_id").isNull()).withColumn("reason", F.lit("null_key"))
         accepted = staged.where(F.col("race_id").isNotNull())
-        replace_partitions(accepted, path, ds.partition_by)
+        replace_races(spark, lake, accepted, path)
         _write_quarantine(lake, name, rejected)
-        return {"path": path, "batch": accepted, "rejected": rejected}
-    staged = _materialize(spark, batch, path)
+        release_staging(spark, staged_path, batch.schema)
+        return {"path": path}
+    staged, staged_path = _materialize(spark, batch, path)
     values = [c for c in batch.columns if c not in ("ingestion_date", "data_source")]
     accepted, rejected = validate_keyed_batch(staged, ds.required, ds.merge_key, ds.pair_key, values)
-    accepted = _materialize(spark, accepted, path)
-    _write_quarantine(lake, name, rejected)
-    upsert(spark, accepted, path, list(ds.merge_key), ds.partition_by)
-    return {"path": path, "batch": accepted, "rejected": rejected}
+    # One validation pass: accepted rows (reason NULL) and rejected rows stored together.
+    marked = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
+    marked, marked_path = _materialize(spark, marked, path)
+    _write_quarantine(lake, name, marked.where(F.col("reason").isNotNull()))
+    upsert_races(spark, lake, marked.where(F.col("reason").isNull()).drop("reason"), path,
+                 list(ds.merge_key))
+    release_staging(spark, staged_path, batch.schema)
+    release_staging(spark, marked_path, marked.schema)
+    return {"path": path}
 
 
 def _write_quarantine(lake: Lake, name: str, rejected: DataFrame) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..lake import Lake
 from ..plans import marts
 from ..sinks.tables import (create_table_as, merge_selected, read_table, replace_partitions,
-                            table_exists, upsert)
+                            replace_races, table_exists, upsert_races)
 
 RACE_RESULTS = "race_results"
 DRIVER_STANDINGS = "driver_standings"
@@ -38,7 +38,7 @@ def merge_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, races:
     rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock)
     path = lake.presentation(RACE_RESULTS)
     staged = _stage(spark, rows, path)
-    upsert(spark, staged, path, ["race_id", "driver_id"], "race_id")
+    upsert_races(spark, lake, staged, path, ["race_id", "driver_id"])
     return staged
 
 
@@ -49,7 +49,7 @@ def replace_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, race
     rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock)
     path = lake.presentation(table)
     staged = _stage(spark, rows, path)
-    replace_partitions(staged, path, "race_id")
+    replace_races(spark, lake, staged, path)
     return staged
 
 

@@ -17,14 +17,26 @@ PRESENTATION = "presentation"
 QUARANTINE = "quarantine"
 
 
+RACE_FOLDER = "race_folder"
+
+
 @dataclass
 class Lake:
-    """Folders of one lake; ``generation`` lets a rebuild start on fresh storage."""
+    """Folders of one lake; ``generation`` lets a rebuild start on fresh storage.
+
+    ``race_folder_width`` sets how many consecutive race ids share a folder in
+    race-partitioned tables. 1 (the default) gives one folder per race, so
+    replacing a race never touches another race's files. A larger width, for
+    tables whose races are many and small, stores ``race_folder`` (the first
+    race id of the range) as the partition column and replaces races inside a
+    folder by rewriting that folder.
+    """
 
     root: str
     processed_db: str = "f1_processed"
     presentation_db: str = "f1_presentation"
     generation: str = field(default="g0")
+    race_folder_width: int = 1
 
     def layer(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{self.generation}/{layer}"
@@ -46,7 +58,21 @@ class Lake:
 
     def new_generation(self) -> "Lake":
         """The same lake on a fresh storage generation (for a rebuild)."""
-        return Lake(self.root, self.processed_db, self.presentation_db, f"g-{uuid.uuid4().hex[:8]}")
+        return Lake(self.root, self.processed_db, self.presentation_db, f"g-{uuid.uuid4().hex[:8]}",
+                    self.race_folder_width)
+
+    def race_partition(self) -> str:
+        """The partition column of race-partitioned tables."""
+        return "race_id" if self.race_folder_width <= 1 else RACE_FOLDER
+
+    def with_race_partition(self, df: DataFrame) -> DataFrame:
+        """Add the folder column when races are grouped into ranges."""
+        if self.race_folder_width <= 1:
+            return df
+        from pyspark.sql import functions as F
+
+        width = F.lit(self.race_folder_width).cast("bigint")
+        return df.withColumn(RACE_FOLDER, F.col("race_id") - F.pmod(F.col("race_id"), width))
 
 
 def create_databases(spark: SparkSession, lake: Lake) -> None:

@@ -78,7 +78,7 @@ def staging_path(path: str) -> str:
     return f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
 
 
-def _release_staging(spark: SparkSession, staged: str, schema: StructType) -> None:
+def release_staging(spark: SparkSession, staged: str, schema: StructType) -> None:
     """Free the staged copy (a folder this merge made) by overwriting it with no rows."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(staged)
 
@@ -115,7 +115,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     staged = staging_path(path)
     merged.repartition(F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
     replace_partitions(read_table(spark, staged, batch.schema, columns), path, partition_by)
-    _release_staging(spark, staged, batch.schema)
+    release_staging(spark, staged, batch.schema)
 
 
 def replace_groups_within_partitions(spark: SparkSession, batch: DataFrame, path: str,
@@ -138,7 +138,28 @@ def replace_groups_within_partitions(spark: SparkSession, batch: DataFrame, path
     staged = staging_path(path)
     kept.unionByName(batch).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
     replace_partitions(read_table(spark, staged, batch.schema, columns), path, partition_by)
-    _release_staging(spark, staged, batch.schema)
+    release_staging(spark, staged, batch.schema)
+
+
+def upsert_races(spark: SparkSession, lake, batch: DataFrame, path: str, key: list[str]) -> None:
+    """Keyed merge into a race-partitioned table laid out as ``lake`` says."""
+    part = lake.race_partition()
+    full_key = list(key) if part in key else [*key, part]
+    upsert(spark, lake.with_race_partition(batch), path, full_key, part)
+
+
+def replace_races(spark: SparkSession, lake, batch: DataFrame, path: str) -> None:
+    """Replace every race present in the batch in a race-partitioned table."""
+    if lake.race_folder_width <= 1:
+        replace_partitions(batch, path, "race_id")
+    else:
+        replace_groups_within_partitions(spark, lake.with_race_partition(batch), path, "race_id",
+                                         lake.race_partition())
+
+
+def overwrite_races(lake, batch: DataFrame, path: str) -> None:
+    """Overwrite a whole race-partitioned table."""
+    overwrite_table(lake.with_race_partition(batch), path, lake.race_partition())
 
 
 def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[str],
@@ -200,7 +221,7 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[
     staged = staging_path(path)
     merged.repartition(F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
     replace_partitions(read_table(spark, staged, stored_schema, all_columns), path, partition_by)
-    _release_staging(spark, staged, stored_schema)
+    release_staging(spark, staged, stored_schema)
 
 
 def create_table_as(spark: SparkSession, df: DataFrame, qualified_name: str) -> None:
