@@ -70,9 +70,12 @@ def refresh_standings(spark: SparkSession, lake: Lake, drop_rows: DataFrame,
     touched seasons.
     """
     seasons = drop_rows.select("race_year").distinct()
+    # At most one value per season: a bounded list, pushed into the scan so
+    # Parquet skips the files of untouched seasons.
+    years = [r[0] for r in seasons.collect()]
     history = read_table(spark, lake.presentation(history_table), marts.RACE_RESULTS_SCHEMA,
                          marts.RACE_RESULTS_COLUMNS)
-    touched = history.join(seasons, "race_year", "left_semi")
+    touched = history.where(F.col("race_year").isin(years))
     replace_partitions(marts.driver_standings(touched), lake.presentation(DRIVER_STANDINGS), "race_year")
     replace_partitions(marts.constructor_standings(touched), lake.presentation(CONSTRUCTOR_STANDINGS),
                        "race_year")

@@ -104,13 +104,11 @@ def latest_group_wins(rows: DataFrame, group: tuple[str, ...],
 
     This is the state left by replacing whole groups (races) batch by batch:
     each group ends with exactly the rows of the latest batch that contained it.
+    The latest batch per group is an aggregate (combined map-side, so a hot
+    group costs no more than others), joined back on group and batch.
     """
-    w = Window.partitionBy(*group)
-    return (
-        rows.withColumn("_latest", F.max(order_column).over(w))
-        .where(F.col(order_column) == F.col("_latest"))
-        .drop("_latest")
-    )
+    latest = rows.groupBy(*group).agg(F.max(order_column).alias(order_column))
+    return rows.join(latest, [*group, order_column], "left_semi")
 
 
 def first_and_latest(rows: DataFrame, key: tuple[str, ...], first_columns: list[str],

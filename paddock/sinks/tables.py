@@ -84,12 +84,29 @@ def release_staging(spark: SparkSession, staged: str, schema: StructType) -> Non
 
 
 def _touched_values(batch: DataFrame, partition_by: str) -> list:
-    """Distinct partition values of a batch: one value per touched folder.
+    """Distinct partition values of a small bounded batch (seasons), for a static filter."""
+    return [r[0] for r in batch.select(partition_by).distinct().collect()]
+
+
+# Most partition values a merge lists on the driver to prune its read. A weekly
+# drop touches a few dozen races; a backfill touching more reads without pruning.
+PRUNING_LIST_LIMIT = 10000
+
+
+def _touched_partitions(target: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
+    """The stored rows of the partitions a batch touches.
 
-    The commit of a dynamic overwrite lists these folders on the driver anyway;
-    here they become a partition filter so only those folders are read.
+    When the batch touches at most ``PRUNING_LIST_LIMIT`` partitions their
+    values become a static partition filter, so only those folders are
+    listed and read. Otherwise the rows are found by a semi join on the
+    partition column: exact, with no list on the driver, reading every folder
+    (a backfill touches most of them anyway).
     """
-    return [r[0] for r in batch.select(partition_by).distinct().collect()]
+    parts = batch.select(partition_by).distinct()
+    values = [r[0] for r in parts.limit(PRUNING_LIST_LIMIT + 1).collect()]
+    if len(values) <= PRUNING_LIST_LIMIT:
+        return target.where(F.col(partition_by).isin(values))
+    return target.join(parts, partition_by, "left_semi")
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
@@ -106,10 +123,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     if not table_exists(spark, path):
         replace_partitions(batch, path, partition_by)
         return
-    touched = _touched_values(batch, partition_by)
-    if not touched:
-        return
-    current = read_table(spark, path, batch.schema, columns).where(F.col(partition_by).isin(touched))
+    current = _touched_partitions(read_table(spark, path, batch.schema, columns), batch, partition_by)
     kept = current.join(batch.select(*key), key, "left_anti")
     merged = kept.unionByName(batch)
     staged = staging_path(path)
@@ -130,10 +144,7 @@ def replace_groups_within_partitions(spark: SparkSession, batch: DataFrame, path
     if not table_exists(spark, path):
         replace_partitions(batch, path, partition_by)
         return
-    touched = _touched_values(batch, partition_by)
-    if not touched:
-        return
-    current = read_table(spark, path, batch.schema, columns).where(F.col(partition_by).isin(touched))
+    current = _touched_partitions(read_table(spark, path, batch.schema, columns), batch, partition_by)
     kept = current.join(batch.select(group).distinct(), group, "left_anti")
     staged = staging_path(path)
     kept.unionByName(batch).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
@@ -191,7 +202,8 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[
         return
     stored_schema = typed(inserted).schema
     target = read_table(spark, path, stored_schema, [f.name for f in stored_schema.fields])
-    # Seasons to rewrite: those of stored rows the source matches, and those it inserts into.
+    # Seasons to rewrite: those of stored rows the source matches, and those it
+    # inserts into; at most one value per season, so a static filter is safe.
     matched_parts = target.select(*key, partition_by).join(source.select(*key), key, "left_semi")
     parts_df = matched_parts.select(partition_by).unionByName(source.select(partition_by))
     touched = _touched_values(parts_df, partition_by)
