@@ -13,10 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..lake import Lake
+from ..lake import PRESENTATION, Lake
 from ..plans import marts
-from ..sinks.tables import (create_table_as, merge_selected, read_table, replace_partitions,
-                            replace_races, table_exists, upsert_races)
+from ..sinks.tables import (create_typed_table, merge_selected, read_table, replace_partitions,
+                            replace_races, upsert_races)
 
 RACE_RESULTS = "race_results"
 DRIVER_STANDINGS = "driver_standings"
@@ -94,24 +94,19 @@ def refresh_scored_results(spark: SparkSession, lake: Lake, batch: DataFrame, dr
     source = marts.scored_results(batch, drivers, constructors, races, with_ids=True)
     source = source.withColumn("points", F.col("points").cast("int"))
     path = lake.presentation(SCORED_RESULTS)
+    name = f"{lake.presentation_db}.{SCORED_RESULTS}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.presentation_db} LOCATION '{lake.layer(PRESENTATION)}'")
+    create_typed_table(spark, name, SCORED_TABLE_SCHEMA, path, partition_by="race_year")
     staged = _stage(spark, source, path)
     merge_selected(spark, staged, path, ["driver_id", "race_id"],
                    ["position", "points", "calculated_points"], "race_year", clock,
                    SCORED_TABLE_SCHEMA)
-    return {"batch_rows": staged.count(), "stored_rows": read_table(spark, path).count()}
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
+    return {"batch_rows": staged.count(), "stored_rows": spark.table(name).count()}
 
 
 def store_scored_results(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Store the scored results by path, overwriting any earlier version; returns the stored rows."""
     scored.write.mode("overwrite").parquet(path)
     return read_table(spark, path, scored.schema)
-
-
-def create_scored_table(spark: SparkSession, scored: DataFrame, qualified_name: str) -> DataFrame:
-    """Create the scored table by name; refuses, leaving it unchanged, if it exists."""
-    create_table_as(spark, scored, qualified_name)
-    return spark.table(qualified_name)
-
-
-def stored_exists(spark: SparkSession, lake: Lake, table: str) -> bool:
-    return table_exists(spark, lake.presentation(table))

@@ -98,17 +98,3 @@ def register_table(spark: SparkSession, lake: Lake, layer: str, table: str,
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
     return name
-
-
-def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One row per table: its name and stored row count (lazy; read from storage)."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
-    parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)

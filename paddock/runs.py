@@ -23,8 +23,8 @@ from .plans import analyses, marts
 from .plans.cleaning import cleaned_schema, partition_column_last
 from .plans.history import DropHistory
 from .session import new_run_folder
-from .sinks.tables import (create_table_as, read_table, replace_partitions, table_exists,
-                           write_parquet_path)
+from .sinks import tables as sinks
+from .sinks.tables import read_table, replace_partitions, write_parquet_path
 from .sources.archive import drop_dates, read_archive
 from .sources.drops import ArchiveDrops
 
@@ -146,7 +146,7 @@ def create_table_as(spark: SparkSession, archive_dir: str) -> DataFrame:
     db = lake.presentation_db
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake.layer('presentation')}'")
     name = f"{db}.calculated_race_results"
-    create_table_as(spark, DropHistory(spark, archive_dir).scored_results(), name)
+    sinks.create_table_as(spark, DropHistory(spark, archive_dir).scored_results(), name)
     return spark.table(name)
 
 
@@ -223,7 +223,3 @@ def replace_results(spark: SparkSession, archive_dir: str) -> DataFrame:
     for d in _dates(spark, archive_dir):
         replace_partitions(batches.where(F.col("file_date") == F.lit(d)), path, "race_id")
     return read_table(spark, path, cleaned_schema(spark, "results"), RESULTS_COLUMNS)
-
-
-def stored_exists(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, path)
