@@ -21,6 +21,7 @@ from ..datasets import DATASETS, DIMENSIONS, FACTS
 from ..lake import PROCESSED, Lake, register_table
 from ..operators.keyed import validate_keyed_batch
 from ..plans.cleaning import clean
+from ..plans.stored_sql import STORED_TABLES_SQL as _STORED
 from ..sinks.tables import (overwrite_races, overwrite_table, read_table, release_staging,
                             replace_races, staging_path, table_exists, upsert_races)
 
@@ -150,3 +151,36 @@ def rejected_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], "table_name STRING, rejected_rows BIGINT")
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, raw tables under their own names) for the tables'
+# row counts after a load over the given drops, used by the tests.
+def _replace_count(table: str, cleaned: str) -> str:
+    return (
+        f"SELECT '{cleaned}', count(*) FROM {table} WHERE raceId IS NOT NULL "
+        f"QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId)"
+    )
+
+
+LOAD_FULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{cleaned}' AS table_name, count(*) AS row_count FROM {raw} WHERE file_date = '2021-03-21'"
+    for raw, cleaned in (("circuits", "circuits_cleaned"), ("races", "races_cleaned"),
+                         ("constructors", "constructors_cleaned"), ("drivers", "drivers_cleaned"),
+                         ("results", "results_cleaned"), ("pit_stops", "pitstops_cleaned"),
+                         ("lap_times", "lap_times_cleaned"), ("qualifying", "qualifying_cleaned"))
+)
+
+LOAD_REPLACE_SQL = _STORED + """
+SELECT table_name, row_count FROM newest_raw_counts
+UNION ALL SELECT table_name, sum(n)::BIGINT FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{cleaned}' AS table_name, count(*) AS n FROM (SELECT * FROM {raw} WHERE raceId IS NOT NULL "
+    f"QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId))"
+    for raw, cleaned in (("results", "results_cleaned"), ("pit_stops", "pitstops_cleaned"),
+                         ("lap_times", "lap_times_cleaned"), ("qualifying", "qualifying_cleaned"))
+) + "\n) GROUP BY table_name"
+
+LOAD_UPSERT_SQL = _STORED + """
+SELECT u.table_name, u.row_count, coalesce(r.rejected_rows, 0) AS rejected_rows
+FROM upsert_counts u LEFT JOIN rejected_counts r ON u.table_name = r.table_name
+"""

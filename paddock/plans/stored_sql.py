@@ -15,9 +15,16 @@ _RESULTS_VALUES = (
 
 def _keyed_fact_sql(name: str, values: str, required: str, key: str) -> str:
     return f"""
+null_{name} AS (
+  SELECT DISTINCT {values} FROM {name} WHERE NOT ({required})
+),
 keyed_{name} AS (
   SELECT DISTINCT {values} FROM {name} WHERE {required}
 ),
+conflict_{name} AS (
+  SELECT * FROM keyed_{name}
+  QUALIFY count(*) OVER (PARTITION BY file_date, {key}) > 1
+),
 accepted_{name} AS (
   SELECT * FROM keyed_{name}
   QUALIFY count(*) OVER (PARTITION BY file_date, {key}) = 1
@@ -30,7 +37,11 @@ stored_{name} AS (
 
 STORED_TABLES_SQL = (
     "WITH\n"
-    f"""keyed_results AS (
+    f"""null_results AS (
+  SELECT DISTINCT {_RESULTS_VALUES} FROM results
+  WHERE resultId IS NULL OR raceId IS NULL OR driverId IS NULL
+),
+keyed_results AS (
   SELECT DISTINCT {_RESULTS_VALUES} FROM results
   WHERE resultId IS NOT NULL AND raceId IS NOT NULL AND driverId IS NOT NULL
 ),
@@ -49,6 +60,16 @@ accepted_results AS (
   SELECT * FROM pair_winners
   QUALIFY count(*) OVER (PARTITION BY file_date, result_id, race_id) = 1
 ),
+conflict_results AS (
+  SELECT * EXCLUDE (min_id, at_min) FROM (
+    SELECT *, count(*) FILTER (WHERE result_id = min_id)
+                OVER (PARTITION BY file_date, race_id, driver_id) AS at_min
+    FROM marked_results)
+  WHERE at_min > 1
+  UNION ALL
+  SELECT * FROM pair_winners
+  QUALIFY count(*) OVER (PARTITION BY file_date, result_id, race_id) > 1
+),
 stored_results AS (
   SELECT * FROM accepted_results
   QUALIFY row_number() OVER (PARTITION BY result_id, race_id ORDER BY file_date DESC) = 1
@@ -121,6 +142,41 @@ race_results_by_drop AS (
 race_results_history AS (
   SELECT * FROM race_results_by_drop
   QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) = 1
+),
+scored_sources AS (
+  SELECT DISTINCT a.driver_id, a.race_id
+  FROM accepted_results a
+  JOIN drop_drivers d ON a.file_date = d.file_date AND a.driver_id = d.driver_id
+  JOIN drop_constructors c ON a.file_date = c.file_date AND a.constructor_id = c.constructor_id
+  JOIN drop_races r ON a.file_date = r.file_date AND a.race_id = r.race_id
+  WHERE a.position <= 10
+),
+newest_raw_counts AS (
+  SELECT 'circuits_cleaned' AS table_name, count(*) AS row_count FROM circuits
+  WHERE file_date = (SELECT max(file_date) FROM results)
+  UNION ALL SELECT 'races_cleaned', count(*) FROM races
+  WHERE file_date = (SELECT max(file_date) FROM results)
+  UNION ALL SELECT 'constructors_cleaned', count(*) FROM constructors
+  WHERE file_date = (SELECT max(file_date) FROM results)
+  UNION ALL SELECT 'drivers_cleaned', count(*) FROM drivers
+  WHERE file_date = (SELECT max(file_date) FROM results)
+),
+upsert_counts AS (
+  SELECT table_name, row_count FROM newest_raw_counts
+  UNION ALL SELECT 'results_cleaned', count(*) FROM stored_results
+  UNION ALL SELECT 'pitstops_cleaned', count(*) FROM stored_pit_stops
+  UNION ALL SELECT 'lap_times_cleaned', count(*) FROM stored_lap_times
+  UNION ALL SELECT 'qualifying_cleaned', count(*) FROM stored_qualifying
+),
+rejected_counts AS (
+  SELECT 'results_cleaned' AS table_name,
+         (SELECT count(*) FROM null_results) + (SELECT count(*) FROM conflict_results) AS rejected_rows
+  UNION ALL SELECT 'pitstops_cleaned',
+         (SELECT count(*) FROM null_pit_stops) + (SELECT count(*) FROM conflict_pit_stops)
+  UNION ALL SELECT 'lap_times_cleaned',
+         (SELECT count(*) FROM null_lap_times) + (SELECT count(*) FROM conflict_lap_times)
+  UNION ALL SELECT 'qualifying_cleaned',
+         (SELECT count(*) FROM null_qualifying) + (SELECT count(*) FROM conflict_qualifying)
 )
 """
 )

@@ -51,6 +51,8 @@ CASES = {
     "constructor_champions": (reports.constructor_champions, insights.CONSTRUCTOR_CHAMPIONS_SQL),
     "teammate_head_to_head": (reports.teammate_head_to_head, insights.TEAMMATE_HEAD_TO_HEAD_SQL),
     "pole_positions": (reports.pole_positions, insights.POLE_POSITIONS_SQL),
+    "quarantined_rows": (reports.quarantined_rows, checks.QUARANTINED_ROWS_SQL),
+    "dimension_changes": (reports.dimension_changes, checks.DIMENSION_CHANGES_SQL),
     "season_points_progression": (reports.season_points_progression,
                                   insights.SEASON_POINTS_PROGRESSION_SQL),
 }
