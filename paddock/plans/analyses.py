@@ -195,3 +195,12 @@ SELECT race_year, team_name, count(*) AS total_races,
 FROM scored WHERE team_name IN (SELECT team_name FROM ranked WHERE r <= 5)
 GROUP BY race_year, team_name ORDER BY avg_points DESC
 """)
+
+SEASON_SLICE_SQL = _sql("""
+SELECT race_year, driver_name, driver_nationality, sum(points)::DOUBLE AS total_points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST,
+                    count(*) FILTER (WHERE position = 1) DESC)::INT AS rankings
+FROM race_results_history GROUP BY race_year, driver_name, driver_nationality
+QUALIFY race_year = 2020
+""")
