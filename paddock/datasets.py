@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 # Declared read schemas of the raw files. CSV binds these by position, JSON by
-# name, so field order is part of the contract for CSV datasets.
+# name, so field order matters for the CSV datasets.
 CIRCUITS_SCHEMA = (
     "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, "
     "lat DOUBLE, lng DOUBLE, alt INT, url STRING"
