@@ -1,13 +1,13 @@
 """The eight racing datasets: raw schemas, cleaning renames, keys and layout.
 
-One specification per dataset replaces a notebook per dataset and load mode.
-Everything the load jobs need to know about a dataset lives here, so the
-jobs themselves stay generic.
+One specification per dataset: everything the load jobs need to know about a
+dataset lives here, so the jobs themselves stay generic across datasets and
+load modes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Declared read schemas of the raw files. CSV binds these by position, JSON by
 # name, so field order matters for the CSV datasets.
@@ -76,7 +76,6 @@ class Dataset:
     raw_pattern: str | None = None
     is_fact: bool = False
     id_column: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def raw_columns(self) -> list[str]:
