@@ -43,15 +43,15 @@ def validate_keyed_batch(
 
     Returns ``(accepted, rejected)``; ``rejected`` carries a ``reason`` column and
     holds distinct rows. All grouping includes ``drop_column``, so batches of
-    several drops are validated independently in one job. Only one shuffle is
-    planned: rows are hash-partitioned on the group key, which also satisfies the
-    exact dedupe and the windows that follow.
+    several drops are validated independently in one job. Rows are
+    hash-partitioned once on the drop and the pair (or key), which serves the
+    exact dedupe and the pair window; with a pair key, the surviving rows are
+    re-hashed on their merge key for the final check.
     """
     values = list(value_columns or [c for c in batch.columns if c != "ingestion_date"])
-    # With a pair key, hash on the columns it shares with the merge key (the
-    # race): that one shuffle serves the exact dedupe and both windows below.
-    shared = [c for c in pair_key if c in merge_key] if pair_key else list(merge_key)
-    group = [drop_column, *(shared or pair_key)]
+    # Hash on the full pair (or key): no single race or driver can pile up in
+    # one task, and this one shuffle serves the exact dedupe and the pair window.
+    group = [drop_column, *(pair_key or merge_key)]
 
     has_null = _any_null(required)
     null_rows = batch.where(has_null).dropDuplicates(values).withColumn("reason", F.lit("null_key"))
@@ -70,7 +70,8 @@ def validate_keyed_batch(
         )
         pair_conflict = F.col("_at_min") > 1
         winners = keyed.where(~pair_conflict & (F.col(id_col) == F.col("_min_id")))
-        # Winners of different pairs that still share a merge key cannot both be merged.
+        # Winners of different pairs that still share a merge key cannot both be
+        # merged; this window re-hashes only the winners, on their merge key.
         winners = winners.withColumn("_rows", F.count(F.lit(1)).over(by_key))
         accepted = winners.where(F.col("_rows") == 1)
         rejected = keyed.where(pair_conflict).drop("_min_id", "_at_min").unionByName(
