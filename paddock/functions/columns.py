@@ -21,19 +21,16 @@ def flatten_name(struct_col: str = "name") -> Column:
     return F.concat(F.col(f"{struct_col}.forename"), F.lit(" "), F.col(f"{struct_col}.surname"))
 
 
-def combine_date_time(date_col: str = "date", time_col: str = "time",
-                      session_time_zone: str | None = None) -> Column:
+def combine_date_time(date_col: str = "date", time_col: str = "time") -> Column:
     """Race date plus clock text read as ``yyyy-MM-dd HH:mm:ss`` in UTC.
 
-    Any time not in that form (``\\N``, empty, ``14:10``) yields NULL rather than
-    failing the load, which ANSI mode would do with ``to_timestamp``.
+    The text carries an explicit UTC marker, so the result does not depend on
+    the session time zone. Any time not in that form (``\\N``, empty, ``14:10``)
+    yields NULL rather than failing the load, which ANSI mode would do with
+    ``to_timestamp``.
     """
-    text = F.concat(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit(" "), F.col(time_col))
-    parsed = F.try_to_timestamp(text, F.lit(RACE_TIME_FORMAT))
-    if session_time_zone and session_time_zone.upper() not in ("UTC", "Z", "+00:00", "GMT"):
-        # The parse used the session zone; shift so the wall clock is read as UTC.
-        parsed = F.to_utc_timestamp(parsed, session_time_zone)
-    return parsed
+    text = F.concat(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit(" "), F.col(time_col), F.lit("Z"))
+    return F.try_to_timestamp(text, F.lit(RACE_TIME_FORMAT + "X"))
 
 
 def load_time(clock: _dt.datetime | str | None = None) -> Column:

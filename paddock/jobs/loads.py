@@ -31,8 +31,7 @@ MODES = ("full", "replace", "upsert")
 def cleaned_batch(spark: SparkSession, source, name: str, file_date: str, data_source: str,
                   clock: _dt.datetime | str | None = None) -> DataFrame:
     """One drop of one dataset, read with its declared schema and cleaned."""
-    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    return clean(source.read(name, file_date), name, data_source, file_date, clock, tz)
+    return clean(source.read(name, file_date), name, data_source, file_date, clock)
 
 
 def ingest_dimension(spark: SparkSession, lake: Lake, source, name: str, file_date: str,

@@ -16,13 +16,13 @@ from ..datasets import DATASETS, Dataset
 from ..functions.columns import combine_date_time, flatten_name, stamp_lineage
 
 
-def cleaned_select(ds: Dataset, session_time_zone: str | None = None) -> list:
+def cleaned_select(ds: Dataset) -> list:
     """The projection from raw to cleaned columns, in the cleaned table's order."""
     exprs = []
     for raw in ds.raw_columns:
         if ds.name == "races" and raw == "name":
             exprs.append(F.col("name").alias("race_name"))
-            exprs.append(combine_date_time("date", "time", session_time_zone).alias("race_timestamp"))
+            exprs.append(combine_date_time("date", "time").alias("race_timestamp"))
             continue
         if raw in ds.dropped:
             continue
@@ -34,15 +34,14 @@ def cleaned_select(ds: Dataset, session_time_zone: str | None = None) -> list:
 
 
 def clean(raw: DataFrame, dataset: str | Dataset, data_source: str,
-          file_date: str | None = None, clock: _dt.datetime | str | None = None,
-          session_time_zone: str | None = None) -> DataFrame:
+          file_date: str | None = None, clock: _dt.datetime | str | None = None) -> DataFrame:
     """Clean raw rows of one dataset.
 
     ``file_date`` is the drop being loaded; when omitted the rows must carry a
     ``file_date`` column (archived rows of several drops), which is kept.
     """
     ds = DATASETS[dataset] if isinstance(dataset, str) else dataset
-    exprs = cleaned_select(ds, session_time_zone)
+    exprs = cleaned_select(ds)
     if file_date is None:
         exprs.append(F.col("file_date"))
     out = raw.select(*exprs)

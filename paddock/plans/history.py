@@ -32,7 +32,6 @@ class DropHistory:
         self.archive_dir = archive_dir
         self.data_source = data_source
         self.clock = clock
-        self.time_zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
 
     # raw and cleaned rows -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -40,7 +39,7 @@ class DropHistory:
 
     def cleaned(self, name: str) -> DataFrame:
         """Cleaned rows of every drop, each with its ``file_date``."""
-        return clean(self.raw(name), name, self.data_source, None, self.clock, self.time_zone)
+        return clean(self.raw(name), name, self.data_source, None, self.clock)
 
     def newest_date(self, name: str):
         """The newest drop date of a dataset, as a scalar subquery column."""
