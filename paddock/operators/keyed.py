@@ -143,13 +143,3 @@ def dedupe_by_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFra
     """One row per key, the first by ``order``; a total order makes it deterministic."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keys occurring more than once, with their row count, most frequent first."""
-    return (
-        df.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .orderBy(F.col("row_count").desc())
-    )

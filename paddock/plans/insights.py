@@ -157,8 +157,10 @@ def constructor_champions(constructor_standings: DataFrame) -> DataFrame:
 def teammate_head_to_head(history: DataFrame) -> DataFrame:
     """Per season and team, how often each driver finished ahead of each teammate.
 
-    Teammates share a race and an exact team name. The pairs are the output
-    itself; they are formed per (race, team), a handful of cars, and summed.
+    Teammates share a race and an exact team name. The ordered pairs are the
+    output itself, so a (race, team) group of n cars yields n * (n - 1) rows
+    however it is computed; the self join on (race, team) forms exactly those
+    and sums them per season, with no pair that is not part of the result.
     """
     cars = history.where(F.col("team").isNotNull()).select(
         "race_id", "race_year", "team", "driver_id", "position"

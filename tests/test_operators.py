@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paddock.operators.keyed import latest_per_key, validate_keyed_batch
+from paddock.operators.keyed import dedupe_by_key, latest_per_key, validate_keyed_batch
 from paddock.operators.ranking import rank_global, top_k_with_ties
 
 SCHEMA = "file_date STRING, result_id BIGINT, race_id BIGINT, driver_id BIGINT, position INT"
@@ -84,3 +84,9 @@ def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame([(1, 9), (2, 8), (3, 8), (4, 7)], "id INT, v INT")
     ranked = rank_global(df, [F.col("v").desc()], "r")
     assert sorted(r.id for r in top_k_with_ties(ranked, "r", 2).collect()) == [1, 2, 3]
+
+
+def test_dedupe_by_key_keeps_first_by_total_order(spark):
+    df = spark.createDataFrame([(1, 5, "b"), (1, 3, "a"), (2, 9, "c")], "k INT, id INT, v STRING")
+    got = dedupe_by_key(df, ["k"], [F.col("id").asc()])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 3, "a"), (2, 9, "c")]
