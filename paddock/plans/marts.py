@@ -154,3 +154,16 @@ DRIVER_TEAM_STANDINGS_SQL = _sql(
     _STANDINGS_BODY.format(grain="race_year, driver_name, driver_nationality, team")
 )
 CONSTRUCTOR_STANDINGS_SQL = _sql(_STANDINGS_BODY.format(grain="race_year, team"))
+
+# The wide rows of drop 2021-04-18 without their run time (created_date).
+RACE_RESULTS_DROP_SQL = _sql("""
+SELECT b.race_id, b.race_year, b.race_name,
+       try_strptime(strftime(r.race_day, '%Y-%m-%d') || ' ' || rt.time, '%Y-%m-%d %H:%M:%S') AS race_date,
+       b.circuit_location, b.driver_id, b.driver_name, b.driver_number, b.driver_nationality, b.team,
+       b.grid, b.fastest_lap, b.race_time, b.points, b.position, b.file_date
+FROM race_results_by_drop b
+JOIN drop_races r ON b.file_date = r.file_date AND b.race_id = r.race_id
+JOIN (SELECT DISTINCT ON (file_date, raceId) file_date, raceId, time FROM races) rt
+  ON b.file_date = rt.file_date AND b.race_id = rt.raceId
+WHERE b.file_date = '2021-04-18'
+""")

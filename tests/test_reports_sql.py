@@ -76,3 +76,8 @@ def test_report_matches_sql_on_odd_rows(spark, name):
         pytest.skip("no odd tables")
     fn, sql = CASES[name]
     assert_same(fn(spark, odd), odd, sql)
+
+
+def test_wide_rows_of_a_drop_match_sql(spark, sf001):
+    df = reports.race_results(spark, sf001, "2021-04-18").drop("created_date")
+    assert_same(df, sf001, marts.RACE_RESULTS_DROP_SQL)
