@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.decontaminate import benchmark_overlap
 from paddock.llm.kd_shards import document_shards
 from paddock.llm.mixing import mix_sources, word_count
+from paddock.llm.token_counts import count_tokens
+from paddock.llm.token_files import read_token_files, token_digests, write_token_files
+from paddock.session import new_run_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 1,024."""
+    counts = count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as ORC token files, read them back and report what they hold."""
+    path = f"{new_run_folder(spark, 'tokens')}/tokens"
+    write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), 2)
+    return token_digests(read_token_files(spark, path))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat ten consecutive words of a benchmark item."""
+    return benchmark_overlap(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, repeats counted."""
     docs = table(spark, tables_dir, "documents")
