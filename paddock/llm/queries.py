@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from paddock.llm.decontaminate import benchmark_overlap
 from paddock.llm.kd_shards import document_shards
 from paddock.llm.mixing import mix_sources, word_count
+from paddock.llm.quality import with_quality
 from paddock.llm.token_counts import count_tokens
 from paddock.llm.token_files import read_token_files, token_digests, write_token_files
+from paddock.llm.toxicity import score_toxicity, train_toxicity
 from paddock.session import new_run_folder
 
 
@@ -55,3 +57,20 @@ def document_shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return document_shards(table(spark, tables_dir, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by contents, by metadata and by both."""
+    scored = with_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", F.col("quality.content").alias("content_score"),
+                         F.col("quality.metadata").alias("metadata_score"), F.col("quality.score").alias("score"),
+                         (F.col("quality.score") >= 0.5).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of all ids is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    weights = train_toxicity(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

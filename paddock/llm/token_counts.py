@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.token_files import in_slices, look_up
+from paddock.llm.texts import in_slices, look_up
 
 # Character classes. The letters are those of 's 't 'm 'd 're 've 'll.
 BLANK, SPACE, LETTER, NUMBER, OTHER, QUOTE, STMD, R, V, E, L, END = range(12)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
@@ -13,22 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.stored import stored, with_totals_before
-
-
-def look_up(keys: list[str], known: dict, compute: Callable[[list[str]], Iterable], most: int) -> list:
-    """Values of all keys; unknown ones are computed together, once each, and remembered.
-
-    ``known`` is emptied first if it holds more than ``most`` keys.
-    """
-    if len(known) > most:
-        known.clear()
-    values = list(map(known.get, keys))
-    unknown = [i for i, value in enumerate(values) if value is None]
-    new = list({keys[i] for i in unknown})
-    known.update(zip(new, compute(new)))
-    for i in unknown:
-        values[i] = known[keys[i]]
-    return values
+from paddock.llm.texts import in_slices, look_up
 
 
 class WordEncoder:
@@ -71,19 +56,6 @@ class WordEncoder:
         return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
 
 
-def in_slices(texts: list[str], most_chars: int = 2_000_000) -> Iterator[list[str]]:
-    """Consecutive texts of about ``most_chars`` together; a longer text comes alone."""
-    part, chars = [], 0
-    for text in texts:
-        if part and chars + len(text) > most_chars:
-            yield part
-            part, chars = [], 0
-        part.append(text)
-        chars += len(text)
-    if part:
-        yield part
-
-
 ENCODERS: dict[str, WordEncoder] = {}
 
 
