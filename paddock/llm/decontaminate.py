@@ -114,3 +114,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     return each.join(both, same_keys(each, both, keys), "left").select(
         each["doc_id"], "n_words", n_hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.array_join(items_found, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """The documents that hold no window of any item; columns are kept."""
+    places = contained_windows(docs, stored(item_windows(items, window), "windows"))
+    hit = stored(places.select("doc_id", "text_hash").distinct(), "hit")
+    hashed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return hashed.join(hit, same_keys(hashed, hit, ["doc_id", "text_hash"]), "left_anti").select(*docs.columns)

@@ -45,7 +45,8 @@ def source_targets(sizes: DataFrame, most_repeats: int = 3) -> DataFrame:
                          .otherwise(rest * F.col("_weight") / weights).alias("target"))
 
 
-def mix_sources(docs: DataFrame, size: Column, seed: int = 7, most_repeats: int = 3) -> DataFrame:
+def mix_sources(docs: DataFrame, size: Column, seed: int = 7, most_repeats: int = 3,
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """Add size, source_size, target and copies: how often the mix takes each document.
 
     Every document of a source is expected target / source_size times. The
@@ -54,17 +55,27 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 7, most_repeats: int
     crosses. Rows are summed in order of size, so the size taken differs from
     the target by less than twice the largest document. Repeated rows count one
     by one; documents of size 0 and NULL sources are mixed like all others; an
-    empty table gives an empty table. Only doc_id, source and size are moved
-    between tasks; all columns of ``docs`` but those named above are dropped.
+    empty table gives an empty table. Only doc_id, source, size and the
+    ``carried`` columns are moved between tasks and returned.
     """
-    sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), *carried), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), most_repeats)
     shuffled = sized.select("source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("_mixed"), "doc_id",
-                            F.lit(1).cast("long").alias("_one"))
+                            F.lit(1).cast("long").alias("_one"), *carried)
     placed = with_totals_before(shuffled, ["source", "size", "_mixed", "doc_id"], {"_before": "_one"}, "source")
     joined = placed.join(targets, same_keys(placed, targets, ["source"]), "left")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # Multiples of 1/1024 stay exact in the sums below.
     offset = (F.pmod(F.xxhash64(placed["source"], F.lit(seed)), F.lit(1023)) + 1) / F.lit(1024.0)
     crossed = F.floor(offset + rate * (F.col("_before") + 1)) - F.floor(offset + rate * F.col("_before"))
-    return joined.select("doc_id", placed["source"], "size", "source_size", "target", crossed.alias("copies"))
+    return joined.select("doc_id", placed["source"], "size", "source_size", "target", crossed.alias("copies"), *carried)
+
+
+def mixed_documents(docs: DataFrame, size: Column) -> DataFrame:
+    """The mix itself: every document as often as it is taken, columns kept."""
+    keys = ["doc_id", "source", "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    taken = mix_sources(hashed, size, carried=("_text_hash",)).groupBy(*keys).agg(
+        F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    once = hashed.join(taken, same_keys(hashed, taken, keys)).select(hashed["*"], "_copies").dropDuplicates(keys)
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.context_mixing import lm_scores
 from paddock.llm.decontaminate import benchmark_overlap
 from paddock.llm.kd_shards import document_shards
 from paddock.llm.mixing import mix_sources, word_count
+from paddock.llm.near_texts import near_duplicates
+from paddock.llm.near_vectors import near_vectors
 from paddock.llm.quality import with_quality
 from paddock.llm.token_counts import count_tokens
 from paddock.llm.token_files import read_token_files, token_digests, write_token_files
@@ -74,3 +77,26 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = train_toxicity(docs, table(spark, tables_dir, "labels").where(~held_out))
     return score_toxicity(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies and near copies of each document: how many there are, and the group they form."""
+    found = near_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links", "component_id",
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of equal label and almost equal direction, and the groups they form."""
+    found = near_vectors(table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id",
+                        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document and its bits per byte; a tenth of all ids is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = lm_scores(table(spark, tables_dir, "documents"), ~held_out)
+    bits = -F.col("score") / F.log10(F.lit(2.0)) / F.greatest("n_bytes", F.lit(1))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", bits.alias("bits_per_byte"))
