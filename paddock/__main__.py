@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--dataset", default="results")
     parser.add_argument("--data-source", default="weekly-feed")
     args = parser.parse_args(argv)
+    if args.command == "load" and args.mode == "full" and len(args.dates) > 1:
+        parser.error("a full load takes one date: it replaces everything loaded before")
 
     spark = build_session(args.master)
     if args.command == "report":
@@ -57,11 +59,12 @@ def main(argv: list[str] | None = None) -> int:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(50, truncate=False)
+            print("At most 50 rows are shown; --out writes them all.")
     elif args.command == "load":
         source = FileDrops(spark, args.raw_root, args.dates)
         lake = Lake(args.lake_root)
         if args.mode == "full":
-            counts = loads.load_full(spark, lake, source, args.dates[-1], args.data_source)
+            counts = loads.load_full(spark, lake, source, args.dates[0], args.data_source)
         else:
             counts = loads.load_all(spark, lake, source, args.data_source, args.mode)
         counts.show(truncate=False)

@@ -7,8 +7,7 @@ folder, so they are reachable both by path and by qualified name.
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ RACE_FOLDER = "race_folder"
 
 @dataclass
 class Lake:
-    """Folders of one lake; ``generation`` lets a rebuild start on fresh storage.
+    """Folders of one lake.
 
     ``race_folder_width`` sets how many consecutive race ids share a folder in
     race-partitioned tables. 1 (the default) gives one folder per race, so
@@ -35,11 +34,10 @@ class Lake:
     root: str
     processed_db: str = "f1_processed"
     presentation_db: str = "f1_presentation"
-    generation: str = field(default="g0")
     race_folder_width: int = 1
 
     def layer(self, layer: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.generation}/{layer}"
+        return f"{self.root.rstrip('/')}/{layer}"
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.layer(layer)}/{table}"
@@ -56,11 +54,6 @@ class Lake:
     def database(self, layer: str) -> str:
         return self.processed_db if layer == PROCESSED else self.presentation_db
 
-    def new_generation(self) -> "Lake":
-        """The same lake on a fresh storage generation (for a rebuild)."""
-        return Lake(self.root, self.processed_db, self.presentation_db, f"g-{uuid.uuid4().hex[:8]}",
-                    self.race_folder_width)
-
     def race_partition(self) -> str:
         """The partition column of race-partitioned tables."""
         return "race_id" if self.race_folder_width <= 1 else RACE_FOLDER

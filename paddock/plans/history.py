@@ -52,9 +52,11 @@ class DropHistory:
 
     def newest_snapshot(self, name: str) -> DataFrame:
         """Cleaned dimension rows of the newest drop, each id once."""
-        ds = DATASETS[name]
-        rows = self.cleaned(name).where(F.col("file_date") == self.newest_date(name))
-        return rows.dropDuplicates([ds.id_column])
+        return self.newest(name).dropDuplicates([DATASETS[name].id_column])
+
+    def newest(self, name: str) -> DataFrame:
+        """Cleaned dimension rows of the newest drop, repeats kept."""
+        return self.cleaned(name).where(F.col("file_date") == self.newest_date(name))
 
     def drop_snapshot(self, name: str, file_date: str) -> DataFrame:
         ds = DATASETS[name]
@@ -89,8 +91,7 @@ class DropHistory:
 
     # marts ----------------------------------------------------------------
     def _dims_by_drop(self):
-        return (self.snapshot("races"), self.snapshot("circuits"),
-                self.snapshot("drivers"), self.snapshot("constructors"))
+        return tuple(self.cleaned(name) for name in ("races", "circuits", "drivers", "constructors"))
 
     def race_results_by_drop(self) -> DataFrame:
         """race_results of every drop: each drop's accepted results with its own snapshots."""
@@ -112,8 +113,8 @@ class DropHistory:
     def scored_results(self) -> DataFrame:
         """Top-ten finishes of the stored results, named from the newest snapshots."""
         return marts.scored_results(
-            self.stored_upsert("results"), self.newest_snapshot("drivers"),
-            self.newest_snapshot("constructors"), self.newest_snapshot("races"),
+            self.stored_upsert("results"), self.newest("drivers"), self.newest("constructors"),
+            self.newest("races"),
         )
 
     def scored_table(self) -> DataFrame:
@@ -134,7 +135,7 @@ class DropHistory:
     def scored_sources_by_drop(self) -> DataFrame:
         """Each drop's top-ten finishes with ids, named from that drop's snapshots."""
         return marts.scored_results(
-            self.accepted("results"), self.snapshot("drivers"), self.snapshot("constructors"),
-            self.snapshot("races"), with_ids=True, by_drop=True,
+            self.accepted("results"), self.cleaned("drivers"), self.cleaned("constructors"),
+            self.cleaned("races"), with_ids=True, by_drop=True,
         )
 

@@ -42,11 +42,6 @@ def standings_order() -> list:
     return [F.col("total_points").desc_nulls_last(), F.col("wins").desc()]
 
 
-def unique_snapshot(dim: DataFrame, id_column: str, by_drop: bool = False) -> DataFrame:
-    """A dimension snapshot with each id once (repeats within a drop are copies)."""
-    return dim.dropDuplicates(["file_date", id_column] if by_drop else [id_column])
-
-
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                  drivers: DataFrame, constructors: DataFrame, by_drop: bool = False,
                  clock: _dt.datetime | str | None = None) -> DataFrame:
@@ -54,25 +49,28 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
     Inputs are cleaned tables; results are a drop's accepted batch (or several
     drops' with ``by_drop``). Unmatched results are dropped by the inner joins.
+    Dimension rows of one id and drop are copies, so distinct rows are unique
+    by id; no aggregate then stands between shuffle and join, which lets Spark
+    split the partition of a driver who is in almost every race.
     """
     d = ["file_date"] if by_drop else []
     facts = results.select(
         "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
         F.col("time").alias("race_time"), "points", "position", "file_date",
     )
-    r = unique_snapshot(races, "race_id", by_drop).select(
+    r = races.select(
         *d, "race_id", "race_year", "race_name", F.col("race_timestamp").alias("race_date"), "circuit_id"
-    )
-    c = unique_snapshot(circuits, "circuit_id", by_drop).select(
+    ).distinct()
+    c = circuits.select(
         *d, "circuit_id", F.col("location").alias("circuit_location")
-    )
-    dr = unique_snapshot(drivers, "driver_id", by_drop).select(
+    ).distinct()
+    dr = drivers.select(
         *d, "driver_id", F.col("name").alias("driver_name"),
         F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"),
-    )
-    t = unique_snapshot(constructors, "constructor_id", by_drop).select(
+    ).distinct()
+    t = constructors.select(
         *d, "constructor_id", F.col("name").alias("team")
-    )
+    ).distinct()
     joined = (
         facts.join(r, [*d, "race_id"])
         .join(c, [*d, "circuit_id"])
@@ -122,11 +120,11 @@ def scored_results(results: DataFrame, drivers: DataFrame, constructors: DataFra
     facts = results.where(F.col("position") <= 10).select(
         *d, "race_id", "driver_id", "constructor_id", "position", "points"
     )
-    r = unique_snapshot(races, "race_id", by_drop).select(*d, "race_id", "race_year")
-    dr = unique_snapshot(drivers, "driver_id", by_drop).select(*d, "driver_id", F.col("name").alias("driver_name"))
-    t = unique_snapshot(constructors, "constructor_id", by_drop).select(
+    r = races.select(*d, "race_id", "race_year").distinct()
+    dr = drivers.select(*d, "driver_id", F.col("name").alias("driver_name")).distinct()
+    t = constructors.select(
         *d, "constructor_id", F.col("name").alias("team_name")
-    )
+    ).distinct()
     joined = facts.join(dr, [*d, "driver_id"]).join(t, [*d, "constructor_id"]).join(r, [*d, "race_id"])
     score = position_score("position").alias("calculated_points")
     if with_ids:

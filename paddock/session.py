@@ -22,10 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
-    # Partitioned fact tables hold one folder per race. Listing up to this many
-    # folders on the driver is faster than a distributed listing job; raise the
-    # parallel listing only for far larger tables or high-latency stores.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -48,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="paddock-checkpoint-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured

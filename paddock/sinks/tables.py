@@ -88,25 +88,15 @@ def _touched_values(batch: DataFrame, partition_by: str) -> list:
     return [r[0] for r in batch.select(partition_by).distinct().collect()]
 
 
-# Most partition values a merge lists on the driver to prune its read. A weekly
-# drop touches a few dozen races; a backfill touching more reads without pruning.
-PRUNING_LIST_LIMIT = 10000
-
-
 def _touched_partitions(target: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
     """The stored rows of the partitions a batch touches.
 
-    When the batch touches at most ``PRUNING_LIST_LIMIT`` partitions their
-    values become a static partition filter, so only those folders are
-    listed and read. Otherwise the rows are found by a semi join on the
-    partition column: exact, with no list on the driver, reading every folder
-    (a backfill touches most of them anyway).
+    The lowest and highest touched value prune the scan; a semi join on the
+    exact values leaves out untouched partitions in between.
     """
-    parts = batch.select(partition_by).distinct()
-    values = [r[0] for r in parts.limit(PRUNING_LIST_LIMIT + 1).collect()]
-    if len(values) <= PRUNING_LIST_LIMIT:
-        return target.where(F.col(partition_by).isin(values))
-    return target.join(parts, partition_by, "left_semi")
+    touched = batch.select(partition_by).distinct()
+    low, high = touched.agg(F.min(partition_by), F.max(partition_by)).first()
+    return target.where(F.col(partition_by).between(low, high)).join(touched, partition_by, "left_semi")
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
@@ -236,6 +226,13 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[
     release_staging(spark, staged, stored_schema)
 
 
+def empty_table(spark: SparkSession, path: str) -> None:
+    """Remove every row and partition of a stored table; the next load starts afresh."""
+    if table_exists(spark, path):
+        schema = read_table(spark, path).schema
+        overwrite_table(spark.createDataFrame([], schema), path, schema.names[-1])
+
+
 def create_table_as(spark: SparkSession, df: DataFrame, qualified_name: str) -> None:
     """Store a query result as a new catalog table; fails, changing nothing, if it exists."""
     df.write.mode("errorifexists").format("parquet").saveAsTable(qualified_name)
