@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +33,32 @@ class WordEncoder:
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_each(self, words: list[str]) -> list[bytes]:
         return [np.array(encoded.ids, "<u4").tobytes()
                 for encoded in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str], together: int = 64) -> list[bytes]:
+        """Ids of each word; words of letters go through the tokenizer as lines of many.
+
+        A line comes apart again where the tokenizer began a new word. If it saw
+        more words than there are, the line's words are encoded one by one.
+        """
+        ids = dict.fromkeys(words, b"")
+        letters = [word for word in words if word.isalpha()]
+        alone = [word for word in words if word and not word.isalpha()]
+        lines = [letters[i:i + together] for i in range(0, len(letters), together)]
+        for line, encoded in zip(lines, self.tokenizer.encode_batch(
+                [" ".join(line) for line in lines], add_special_tokens=False)):
+            at = encoded.word_ids
+            if at[-1] + 1 != len(line):
+                alone += line
+                continue
+            joined = np.array(encoded.ids, "<u4").tobytes()
+            ends = (np.searchsorted(at, np.arange(len(line) + 1)) * 4).tolist()
+            ids.update(zip(line, (joined[a:b] for a, b in zip(ends, ends[1:]))))
+        ids.update(zip(alone, self.encode_each(alone)))
+        return [ids[word] for word in words]
+
     def encode_runs(self, runs: list[str]) -> list[bytes]:
         """Encodes a word once for all the ways it stands: capital, before a stop or a comma."""
         words, ends = [], []
@@ -48,12 +70,19 @@ class WordEncoder:
         return [a + b for a, b in zip(look_up(words, self.words, self.encode_words, self.most),
                                       look_up(ends, self.words, self.encode_words, self.most))]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        runs = [text.replace("\n", " ").split(" ") for text in texts]
-        ids = look_up(list(chain.from_iterable(runs)), self.runs, self.encode_runs, self.most)
-        ends = [0, *accumulate(map(len, runs))]
-        return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after the other, and the offsets at which texts begin and end.
+
+        Each different run is looked up once; Arrow finds them and lays out their ids.
+        """
+        runs = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        found = runs.flatten().dictionary_encode()
+        ids = look_up(found.dictionary.to_pylist(), self.runs, self.encode_runs, self.most)
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("i4")
+        laid_out = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4")).take(found.indices)
+        ends = np.concatenate([[0], np.cumsum(lengths[found.indices.to_numpy()])])
+        return laid_out.flatten().to_numpy(), ends[runs.offsets.to_numpy()]
 
 
 ENCODERS: dict[str, WordEncoder] = {}
@@ -72,15 +101,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in ENCODERS:
             ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             done = 0
             for texts in in_slices(batch.column("text").to_pylist()):
-                ids = [x + end for x in ENCODERS[tokenizer_file].encode(texts)]
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype("i4")
+                ids, offsets = ENCODERS[tokenizer_file].encode(texts)
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = (offsets + np.arange(len(offsets))).astype("i4")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(done, len(texts)),
-                     pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "i4"))], ["doc_id", "ids"])
+                     pa.ListArray.from_arrays(offsets, ids)], ["doc_id", "ids"])
                 done += len(texts)
 
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

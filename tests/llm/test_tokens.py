@@ -43,7 +43,14 @@ def test_an_unfinished_contraction_gives_back_its_letter():
 def test_ids_equal_the_tokenizer(scrambled):
     encoder = WordEncoder(vocabulary("word_bpe_49k.json"), most=500)
     encoded = encoder.tokenizer.encode_batch(scrambled, add_special_tokens=False)
-    assert encoder.encode(scrambled) == [np.array(x.ids, "<u4").tobytes() for x in encoded]
+    ids, ends = encoder.encode(scrambled)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [x.ids for x in encoded]
+
+
+def test_words_encoded_together_equal_words_alone():
+    encoder = WordEncoder(vocabulary("word_bpe_49k.json"))
+    words = ["plain", "İstanbul", "ﬁne", "ß", "a\u0301b", "한국어", "\u1100\u1161", "ΑΣ", "don't", "<|endoftext|>", "", "x1"]
+    assert encoder.encode_words(words, 3) == encoder.encode_each(words)
 
 
 def test_counts_of_odd_rows(odd_docs, no_docs):
