@@ -103,7 +103,8 @@ def with_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 9000,
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
     picked = first(known.join(ids, "doc_id"), most_labelled).unionByName(
         first(ids.join(known, "doc_id", "left_anti"), most_pool), allowMissingColumns=True)
-    sample = docs.select("doc_id", *COLUMNS).join(picked, "doc_id").withColumn("_order", F.xxhash64("doc_id"))
+    # At most most_labelled + most_pool ids: small enough to send to the texts.
+    sample = docs.select("doc_id", *COLUMNS).join(F.broadcast(picked), "doc_id").withColumn("_order", F.xxhash64("doc_id"))
 
     def seen(rows: pd.DataFrame) -> pd.DataFrame:
         content, metadata = views(rows)
