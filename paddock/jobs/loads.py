@@ -69,7 +69,7 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
         rejected = staged.where(F.col("race_id").isNull()).withColumn("reason", F.lit("null_key"))
         accepted = staged.where(F.col("race_id").isNotNull())
         replace_races(spark, lake, accepted, path)
-        _write_quarantine(lake, name, file_date, rejected)
+        write_quarantine(lake, name, file_date, rejected)
         release_staging(spark, staged_path, batch.schema)
         return {"path": path}
     staged, staged_path = _materialize(spark, batch, path)
@@ -78,7 +78,7 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
     # One validation pass: accepted rows (reason NULL) and rejected rows stored together.
     marked = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
     marked, marked_path = _materialize(spark, marked, path)
-    _write_quarantine(lake, name, file_date, marked.where(F.col("reason").isNotNull()))
+    write_quarantine(lake, name, file_date, marked.where(F.col("reason").isNotNull()))
     upsert_races(spark, lake, marked.where(F.col("reason").isNull()).drop("reason"), path,
                  list(ds.merge_key))
     release_staging(spark, staged_path, batch.schema)
@@ -86,7 +86,7 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
     return {"path": path}
 
 
-def _write_quarantine(lake: Lake, name: str, file_date: str, rejected: DataFrame) -> None:
+def write_quarantine(lake: Lake, name: str, file_date: str, rejected: DataFrame) -> None:
     """Keep rejected rows in a side table, one folder per drop.
 
     A replay replaces its drop's folder even if it rejects nothing, so rows that
