@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import rank_global
+from ..operators.ranking import rank_global, top_k_with_ties
+from ..session import checkpoint_root
 from .stored_sql import STORED_TABLES_SQL
 
 DEFAULT_TEAM_ERAS = ((2011, 2020), (2001, 2010), (2001, 2020))
@@ -88,29 +89,44 @@ def ranked_teams(scored: DataFrame, min_races: int = 100) -> DataFrame:
                          "team_ranking").orderBy(F.col("avg_points").desc())
 
 
-def _by_year_for_chosen(scored: DataFrame, chosen: DataFrame, name_column: str) -> DataFrame:
-    picked = scored.join(chosen, name_column, "left_semi")
-    return (
-        picked.groupBy("race_year", name_column)
+def _leaders_by_year(scored: DataFrame, name_column: str, min_races: int, k: int) -> DataFrame:
+    """Yearly totals of the names ranked ``k`` or better over all years.
+
+    The scored rows are read once: their totals by year and name are
+    checkpointed, and both the all-time rank and the yearly rows come from them.
+    """
+    checkpoint_root(scored.sparkSession)
+    yearly = (
+        scored.groupBy("race_year", name_column)
         .agg(
             F.count(F.lit(1)).alias("total_races"),
             F.sum("calculated_points").cast("bigint").alias("total_points"),
         )
-        .withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+        .checkpoint(eager=True)
+    )
+    all_time = (
+        yearly.groupBy(name_column)
+        .agg(F.sum("total_races").alias("races"), F.sum("total_points").alias("points"))
+        .where(F.col("races") >= min_races)
+        .withColumn("average", F.col("points") / F.col("races"))
+    )
+    leaders = top_k_with_ties(rank_global(all_time, [F.col("average").desc()], "ranking"), "ranking", k)
+    return (
+        yearly.join(leaders, name_column, "left_semi")
+        .select("race_year", name_column, "total_races", "total_points",
+                (F.col("total_points") / F.col("total_races")).alias("avg_points"))
         .orderBy(F.col("avg_points").desc())
     )
 
 
 def top_drivers_by_year(scored: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
     """Yearly finishes and scores of drivers ranked ``k`` or better all time (ties kept)."""
-    chosen = ranked_drivers(scored, min_races).where(F.col("driver_ranking") <= k).select("driver_name")
-    return _by_year_for_chosen(scored, chosen, "driver_name")
+    return _leaders_by_year(scored, "driver_name", min_races, k)
 
 
 def top_teams_by_year(scored: DataFrame, min_races: int = 100, k: int = 5) -> DataFrame:
     """Yearly finishes and scores of teams ranked ``k`` or better all time (ties kept)."""
-    chosen = ranked_teams(scored, min_races).where(F.col("team_ranking") <= k).select("team_name")
-    return _by_year_for_chosen(scored, chosen, "team_name")
+    return _leaders_by_year(scored, "team_name", min_races, k)
 
 
 def race_classification(race_results: DataFrame, race_year: int, race_name: str) -> DataFrame:
