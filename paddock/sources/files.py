@@ -33,9 +33,9 @@ def csv_typed(spark: SparkSession, path: str, schema: str, header: bool = True)
 
 
 def csv_directory(spark: SparkSession, directory: str, schema: str | None = None) -> DataFrame:
-    """Every file in a folder as one headerless table, stray files included."""
+    """Every file in a folder and below it as one headerless table, stray files included."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.csv(directory)
+    return reader.csv(directory, recursiveFileLookup=True)
 
 
 def csv_glob(spark: SparkSession, pattern: str, schema: str | None = None) -> DataFrame:
