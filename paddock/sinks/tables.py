@@ -42,11 +42,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return df.select(*columns) if columns else df
 
 
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together for writing; a large one is split over several tasks."""
+    return df.hint("rebalance", F.col(partition_by))
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the whole table (every partition), optionally one folder per value."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        df = df.repartition(F.col(partition_by))
+        df = clustered(df, partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by)
     writer.parquet(path)
 
@@ -61,11 +66,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
     The per-write ``partitionOverwriteMode=dynamic`` option is honoured by path
     writes; an empty batch touches no partition and so changes nothing. Rows
-    are clustered by the partition column first so each partition is written
-    by one task as one file.
+    are clustered by the partition column first, so small partitions get one
+    file each.
     """
     (
-        df.repartition(F.col(partition_by))
+        clustered(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -117,7 +122,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     kept = current.join(batch.select(*key), key, "left_anti")
     merged = kept.unionByName(batch)
     staged = staging_path(path)
-    merged.repartition(F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
+    clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
     replace_partitions(read_table(spark, staged, batch.schema, columns), path, partition_by)
     release_staging(spark, staged, batch.schema)
 
@@ -221,7 +226,7 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[
     )
     merged = typed(joined.select(*out))
     staged = staging_path(path)
-    merged.repartition(F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
+    clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
     replace_partitions(read_table(spark, staged, stored_schema, all_columns), path, partition_by)
     release_staging(spark, staged, stored_schema)
 
