@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -15,13 +18,22 @@ from pyspark.sql import functions as F
 from paddock.llm.stored import stored, with_totals_before
 from paddock.llm.texts import in_slices, look_up
 
+# Letters whose lower case is one letter of the same kind, then signs; no quote or bracket, which may start
+# a contraction or a special token.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ž]+)([!-&*-/:;=?@]*)")
+# Byte-level vocabularies write a byte as itself if it is printable, else as the next free sign from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
 
 class WordEncoder:
-    """Encodes texts with a lower-casing tokenizer that drops white space, run by run.
+    """Encodes texts with a lower-casing byte-level tokenizer that drops white space, run by run.
 
-    A run is what stands between two blanks; its ids are remembered. Only for
-    tokenizers in which no token spans white space or joins a letter with a stop
-    or comma. ``most`` bounds the memory; the ids do not depend on it.
+    A run is what stands between two blanks; its ids are remembered. A run of
+    plain letters, with or without signs behind it, goes to the tokenizer's model
+    at once; any other run takes all of the tokenizer's steps. Only for tokenizers
+    in which no token spans white space or joins a letter with a sign. ``most``
+    bounds the memory; the ids do not depend on it.
     """
 
     def __init__(self, tokenizer_file: str, most: int = 600_000):
@@ -29,46 +41,34 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.most = most
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def encode_each(self, words: list[str]) -> list[bytes]:
+    def encode_each(self, runs: list[str]) -> list[bytes]:
         return [np.array(encoded.ids, "<u4").tobytes()
-                for encoded in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def encode_words(self, words: list[str], together: int = 64) -> list[bytes]:
-        """Ids of each word; words of letters go through the tokenizer as lines of many.
-
-        A line comes apart again where the tokenizer began a new word. If it saw
-        more words than there are, the line's words are encoded one by one.
-        """
-        ids = dict.fromkeys(words, b"")
-        letters = [word for word in words if word.isalpha()]
-        alone = [word for word in words if word and not word.isalpha()]
-        lines = [letters[i:i + together] for i in range(0, len(letters), together)]
-        for line, encoded in zip(lines, self.tokenizer.encode_batch(
-                [" ".join(line) for line in lines], add_special_tokens=False)):
-            at = encoded.word_ids
-            if at[-1] + 1 != len(line):
-                alone += line
-                continue
-            joined = np.array(encoded.ids, "<u4").tobytes()
-            ends = (np.searchsorted(at, np.arange(len(line) + 1)) * 4).tolist()
-            ids.update(zip(line, (joined[a:b] for a, b in zip(ends, ends[1:]))))
-        ids.update(zip(alone, self.encode_each(alone)))
-        return [ids[word] for word in words]
+                for encoded in self.tokenizer.encode_batch(runs, add_special_tokens=False)]
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of lower-case words and of runs of signs, each a piece that the model merges alone."""
+        ids = []
+        for piece in pieces:
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+            tokens = [token.id for token in self.model.tokenize(piece)]
+            ids.append(struct.pack(f"<{len(tokens)}I", *tokens))
+        return ids
 
     def encode_runs(self, runs: list[str]) -> list[bytes]:
         """Encodes a word once for all the ways it stands: capital, before a stop or a comma."""
-        words, ends = [], []
-        for run in runs:
-            stop = run[-1:] if run[-1:] in (".", ",") and run[-2:-1].lower().isalpha() else ""
-            word = run[:-1] if stop else run
-            words.append(word.lower() if word.isascii() and word.isalpha() else word)
-            ends.append(stop)
-        return [a + b for a, b in zip(look_up(words, self.words, self.encode_words, self.most),
-                                      look_up(ends, self.words, self.encode_words, self.most))]
+        parts = [PLAIN.fullmatch(run) for run in runs]
+        plain = [part for part in parts if part]
+        words = look_up([part[1].lower() for part in plain], self.words, self.encode_pieces, self.most)
+        signs = look_up([part[2] for part in plain], self.words, self.encode_pieces, self.most)
+        joined = map(operator.add, words, signs)
+        others = iter(self.encode_each([run for run, part in zip(runs, parts) if not part]))
+        return [next(joined if part else others) for part in parts]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one text after the other, and the offsets at which texts begin and end.

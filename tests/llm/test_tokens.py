@@ -47,10 +47,12 @@ def test_ids_equal_the_tokenizer(scrambled):
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [x.ids for x in encoded]
 
 
-def test_words_encoded_together_equal_words_alone():
+def test_plain_words_equal_the_tokenizer():
+    """Every sign below 0x250 alone, behind a letter, and between a letter and more signs."""
     encoder = WordEncoder(vocabulary("word_bpe_49k.json"))
-    words = ["plain", "İstanbul", "ﬁne", "ß", "a\u0301b", "한국어", "\u1100\u1161", "ΑΣ", "don't", "<|endoftext|>", "", "x1"]
-    assert encoder.encode_words(words, 3) == encoder.encode_each(words)
+    runs = [a + chr(c) + b for c in range(33, 0x250) for a, b in (("", ""), ("x", "."), ("X", "!y"), ("", "1,'s"))]
+    runs += ["İstanbul", "ﬁne", "a\u0301b", "한국어", "ΑΣ", "don't", "x<|endoftext|>.", "naïve)", "Œuvre...", ""]
+    assert encoder.encode_runs(runs) == encoder.encode_each(runs)
 
 
 def test_counts_of_odd_rows(odd_docs, no_docs):
