@@ -24,6 +24,7 @@ PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ž]+)([!-&*-/:;=?@]*)")
 # Byte-level vocabularies write a byte as itself if it is printable, else as the next free sign from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+TOKEN_ID = operator.attrgetter("id")
 
 
 class WordEncoder:
@@ -56,8 +57,8 @@ class WordEncoder:
         for piece in pieces:
             if not piece.isascii():
                 piece = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
-            tokens = [token.id for token in self.model.tokenize(piece)]
-            ids.append(struct.pack(f"<{len(tokens)}I", *tokens))
+            tokens = self.model.tokenize(piece)
+            ids.append(struct.pack(f"<{len(tokens)}I", *map(TOKEN_ID, tokens)))
         return ids
 
     def encode_runs(self, runs: list[str]) -> list[bytes]:
@@ -77,7 +78,7 @@ class WordEncoder:
         """
         runs = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
         found = runs.flatten().dictionary_encode()
-        ids = look_up(found.dictionary.to_pylist(), self.runs, self.encode_runs, self.most)
+        ids = look_up(found.dictionary.to_numpy(zero_copy_only=False).tolist(), self.runs, self.encode_runs, self.most)
         lengths = np.array([len(x) // 4 for x in ids], np.int64)
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("i4")
         laid_out = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4")).take(found.indices)
