@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     week.add_argument("raw_root")
     week.add_argument("lake_root")
     week.add_argument("dates", nargs="+")
+    week.add_argument("--mode", choices=("upsert", "replace"), default="upsert")
     stream = sub.add_parser("stream")
     stream.add_argument("raw_root")
     stream.add_argument("lake_root")
@@ -70,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         counts.show(truncate=False)
     elif args.command == "weekly":
         source = FileDrops(spark, args.raw_root, args.dates)
-        weekly.refresh_presentation(spark, Lake(args.lake_root), source, args.data_source).show()
+        weekly.refresh_presentation(spark, Lake(args.lake_root), source, args.data_source,
+                                    mode=args.mode).show()
     elif args.command == "stream":
         path = streams.ingest_new_drops(spark, Lake(args.lake_root), args.raw_root, args.checkpoint,
                                         args.dataset, args.data_source)

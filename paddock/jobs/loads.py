@@ -97,30 +97,36 @@ def write_quarantine(lake: Lake, name: str, file_date: str, rejected: DataFrame)
 
 
 def load_drop(spark: SparkSession, lake: Lake, source, file_date: str, data_source: str,
-              mode: str = "upsert", clock=None, register: bool = False) -> dict:
+              mode: str = "upsert", clock=None) -> dict:
     """Load all eight datasets of one drop; dimensions first, then facts."""
     out = {}
     for name in DIMENSIONS:
-        out[name] = ingest_dimension(spark, lake, source, name, file_date, data_source, clock, register)
+        out[name] = ingest_dimension(spark, lake, source, name, file_date, data_source, clock)
     for name in FACTS:
         out[name] = ingest_fact(spark, lake, source, name, file_date, data_source, mode, clock)
-        if register:
-            register_table(spark, lake, PROCESSED, DATASETS[name].table, partitioned=True)
     return out
 
 
+def register_cleaned(spark: SparkSession, lake: Lake) -> None:
+    """Make every cleaned table readable by name, with the partitions it has now."""
+    for ds in DATASETS.values():
+        register_table(spark, lake, PROCESSED, ds.table, partitioned=ds.partition_by is not None)
+
+
 def load_full(spark: SparkSession, lake: Lake, source, file_date: str, data_source: str,
               clock=None) -> DataFrame:
-    """Load every dataset of one delivery from scratch; counts of the cleaned tables."""
+    """Load and register every dataset of one delivery from scratch; counts of the cleaned tables."""
     load_drop(spark, lake, source, file_date, data_source, "full", clock)
+    register_cleaned(spark, lake)
     return stored_counts(spark, lake)
 
 
 def load_all(spark: SparkSession, lake: Lake, source, data_source: str, mode: str,
              clock=None, file_dates: list[str] | None = None) -> DataFrame:
-    """Apply every drop oldest first in ``replace`` or ``upsert`` mode; counts afterwards."""
+    """Apply every drop oldest first in ``replace`` or ``upsert`` mode and register the tables; counts afterwards."""
     for file_date in sorted(file_dates or source.dates("results")):
         load_drop(spark, lake, source, file_date, data_source, mode, clock)
+    register_cleaned(spark, lake)
     counts = stored_counts(spark, lake)
     if mode == "upsert":
         return counts.join(rejected_counts(spark, lake), "table_name", "left").select(

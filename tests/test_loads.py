@@ -8,7 +8,7 @@ import os
 import pytest
 
 from paddock.datasets import DATASETS
-from paddock.jobs import loads
+from paddock.jobs import loads, presentation, weekly
 from paddock.lake import Lake
 from paddock.plans.cleaning import cleaned_schema
 from paddock.plans.history import DropHistory
@@ -71,6 +71,24 @@ def test_replace_load_keeps_untouched_race_files(spark, archive, scratch):
     assert _rows(_stored(spark, lake)) == _rows(DropHistory(spark, archive).stored_replace("results"))
 
 
+def test_loaded_tables_read_the_same_by_name_and_path(spark, archive, scratch):
+    lake = Lake(scratch)
+    loads.load_all(spark, lake, ArchiveDrops(spark, archive), "test", "replace")
+    for ds in DATASETS.values():
+        named, stored = spark.table(f"{lake.processed_db}.{ds.table}"), read_table(spark, lake.processed(ds.table))
+        assert named.count() == stored.count() > 0
+        assert named.exceptAll(stored.select(*named.columns)).isEmpty()
+
+
+def test_weekly_run_in_replace_mode_replaces_whole_races(spark, archive, scratch):
+    lake, source = Lake(scratch), ArchiveDrops(spark, archive)
+    weekly.refresh_presentation(spark, lake, source, "test", mode="replace")
+    keys = ["race_id", "driver_id"]
+    wide = spark.table(f"{lake.presentation_db}.{presentation.RACE_RESULTS}")
+    expected = DropHistory(spark, archive).stored_replace("results")
+    assert _rows(wide, keys) == _rows(expected.where("race_id is not null"), keys)
+
+
 def test_full_load_keeps_every_row(spark, archive, scratch):
     lake = Lake(scratch)
     counts = {r.table_name: r.row_count
