@@ -8,6 +8,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from paddock.llm.stored import stored, with_totals_before
 from paddock.llm.texts import in_slices, look_up
 
-# Letters whose lower case is one letter of the same kind, then signs; no quote or bracket, which may start
-# a contraction or a special token.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ž]+)([!-&*-/:;=?@]*)")
+# Letters whose lower case is one letter of the same kind.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ž]+")
+# Signs that may stand behind them; no quote or bracket, which may start a contraction or a special token.
+SIGNS = "!\"#$%&*+,-./:;=?@"
 # Byte-level vocabularies write a byte as itself if it is printable, else as the next free sign from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
@@ -63,13 +65,14 @@ class WordEncoder:
 
     def encode_runs(self, runs: list[str]) -> list[bytes]:
         """Encodes a word once for all the ways it stands: capital, before a stop or a comma."""
-        parts = [PLAIN.fullmatch(run) for run in runs]
-        plain = [part for part in parts if part]
-        words = look_up([part[1].lower() for part in plain], self.words, self.encode_pieces, self.most)
-        signs = look_up([part[2] for part in plain], self.words, self.encode_pieces, self.most)
+        stems = [run.rstrip(SIGNS) for run in runs]
+        plain = [PLAIN.fullmatch(stem) is not None for stem in stems]
+        words = look_up([stem.lower() for stem in compress(stems, plain)], self.words, self.encode_pieces, self.most)
+        signs = look_up([run[len(stem):] for run, stem in compress(zip(runs, stems), plain)],
+                        self.words, self.encode_pieces, self.most)
         joined = map(operator.add, words, signs)
-        others = iter(self.encode_each([run for run, part in zip(runs, parts) if not part]))
-        return [next(joined if part else others) for part in parts]
+        others = iter(self.encode_each([run for run, is_plain in zip(runs, plain) if not is_plain]))
+        return [next(joined if is_plain else others) for is_plain in plain]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one text after the other, and the offsets at which texts begin and end.
