@@ -17,6 +17,7 @@ from paddock.llm.texts import combined, in_slices, word_hashes
 
 TREES = 20
 DEPTH = 8  # longest prefix that a tree can hold
+WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"  # what a text with any word contains
 COEFFICIENTS = np.random.default_rng(11).integers(1, 1 << 63, (2, TREES * DEPTH), np.uint64) | np.uint64(1)
 
 
@@ -82,6 +83,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     reachable through links. Texts without words, NULL ones too, link with
     nothing. Repeated rows are copies of each other.
     """
+    return rooted_texts(docs, similarity, recall).drop("root")
+
+
+def rooted_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """The rows of ``near_duplicates`` and each one's root, which names its component by its texts alone."""
     length = prefix_length(similarity, recall)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -130,7 +136,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 
 
 def with_components(rows: DataFrame, classes: DataFrame, links: DataFrame, row_id: str) -> DataFrame:
-    """Give every row its class's n_links and component_id.
+    """Give every row its class's n_links, component_id and root, the component's smallest node.
+
+    Ids may be NULL or repeated, so only the root tells components apart; rows
+    without a node have none.
 
     ``classes`` holds node, class_id and copies; ``links`` has each class's links
     and its smallest linked node, found task by task.
@@ -141,22 +150,24 @@ def with_components(rows: DataFrame, classes: DataFrame, links: DataFrame, row_i
         .withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("class_id").alias("component_id"))
     known = stored(placed.join(smallest, "root").select(
-        "node", "class_id", "component_id",
+        "node", "root", "class_id", "component_id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "components")
     return rows.join(known, "node", "left").select(
         *(rows[c] for c in rows.columns if c != "node"), F.coalesce("class_id", row_id).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", row_id).alias("component_id"))
+        F.coalesce("component_id", row_id).alias("component_id"), "root")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, the one of smallest doc_id; columns are kept.
 
-    Rows without words stay. Of repeated rows with equal id and text one stays.
+    A document without an id stays only if none in its component has one. All
+    rows without words stay. Of repeated rows with equal id and text one stays.
     """
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Rows of one id whose texts differ but are linked are one document too.
-    chosen = kept.groupBy("doc_id", "component_id", "class_id").agg(F.min("text_hash").alias("_hash"))
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    match = hashed["doc_id"].eqNullSafe(chosen["doc_id"]) & (hashed["_text_hash"] == chosen["_hash"])
-    return hashed.join(chosen, match, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), "doc_id", "text_hash")).alias("first")
+    chosen = rooted_texts(docs).where("root is not null").groupBy("root").agg(first).select("first.*")
+    text = F.coalesce("text", F.lit(""))
+    hashed = docs.where(text.rlike(WORD)).withColumn("_text_hash", F.xxhash64(text))
+    match = hashed["doc_id"].eqNullSafe(chosen["doc_id"]) & (hashed["_text_hash"] == chosen["text_hash"])
+    kept = hashed.join(chosen, match, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    return kept.unionAll(docs.where(~text.rlike(WORD)))

@@ -107,4 +107,4 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, sample: int = 4
     placed = stored(classes.mapInPandas(place, f"{fields}, block int, x long, y long, home boolean"), "cells")
     met = dealt_pairs(placed, ["label", "length", "block", "x", "y"], "node", 1000)
     links = stored(met.groupBy("task").applyInPandas(verify, "node string, root string, links long"), "links")
-    return with_components(rows.select("vec_id", "node"), classes, links, "vec_id")
+    return with_components(rows.select("vec_id", "node"), classes, links, "vec_id").drop("root")

@@ -56,6 +56,15 @@ def test_near_texts_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark, words):
+    """Made-up rows without ids or with a repeated one; only the copies and near copies go."""
+    rows = [(None, words(1, 60)), (None, words(2, 60)), (None, words(2, 60)), (5, words(3, 60)), (5, words(4, 60)),
+            (None, words(4, 60) + " more"), (9, words(4, 60)), (None, ""), (None, ""), (None, None), (7, "?!"), (8, "é")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [rows[i] for i in (0, 1, 3, 4, 7, 8, 9, 10, 11)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_near_vectors_equal_brute_force(spark):
     pick = np.random.default_rng(4)
     centres = pick.normal(size=(12, 8))
