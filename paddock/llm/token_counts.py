@@ -1,4 +1,4 @@
-"""Token counts of documents from a tokenizer compiled to finite-state transducers."""
+"""Token counts of documents: a compiled transducer splits texts, the tokenizers library counts each distinct piece."""
 
 from __future__ import annotations
 
@@ -99,10 +99,9 @@ def piece_starts(kinds: np.ndarray, after: np.ndarray, marks: np.ndarray, chunk:
 class TokenCounter:
     """Counts tokens of byte-level BPE texts.
 
-    Splitting is one transducer. The merges are a second one that reads pieces:
-    its transition for a piece carries the number of tokens it emits, compiled
-    when the piece is first seen. ``most`` bounds the transitions kept; counts do
-    not depend on it.
+    Splitting is a transducer. The merges are not compiled: the tokenizers library
+    counts a piece when it is first seen, and the count is remembered. ``most``
+    bounds the counts kept; results do not depend on it.
     """
 
     def __init__(self, tokenizer_file: str, most: int = 600_000):
