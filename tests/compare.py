@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
+import pytest
 
 RAW_TABLES = ("circuits", "races", "constructors", "drivers", "results", "qualifying",
               "pit_stops", "lap_times")
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR (no default)."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     for t in RAW_TABLES:

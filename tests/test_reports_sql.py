@@ -7,7 +7,7 @@ import pytest
 from paddock import reports
 from paddock.plans import analyses, checks, insights, marts
 
-from compare import assert_same
+from compare import assert_same, data_root
 
 CASES = {
     "dominant_drivers": (reports.dominant_drivers, analyses.DOMINANT_DRIVERS_SQL),
@@ -69,8 +69,6 @@ def test_report_matches_sql_on_odd_rows(spark, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
 
-    from conftest import data_root
-
     odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
