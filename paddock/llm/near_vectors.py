@@ -84,7 +84,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, sample: int = 4
                                           home=step == (0, 0))
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"node": [], "root": [], "links": []})]
+        found = [pd.DataFrame({"node": [], "root": [], "links": []}, dtype=object)]
         for (_, length, block, _, _, low, high), part in rows.groupby(
                 ["label", "length", "block", "x", "y", "low", "high"]):
             home = part["home"].to_numpy(bool)

@@ -100,3 +100,8 @@ def test_benchmark_passages(spark, odd_docs, no_docs, words):
     assert sorted(r.doc_id or 0 for r in clean.collect()) == [0, 4, 5, 8]
     assert clean_documents(odd_docs, items.where("false")).count() == 10
     assert benchmark_overlap(no_docs, items).count() == 0
+
+
+def test_a_single_vector_links_with_nothing(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 1)], "vec_id long, embedding array<double>, label int")
+    assert [(r.vec_id, r.n_links, r.component_id) for r in near_vectors(rows).collect()] == [(1, 0, 1)]
