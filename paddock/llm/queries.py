@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.context_mixing import lm_scores
 from paddock.llm.decontaminate import benchmark_overlap
+from paddock.llm.exact_copies import exact_copies
 from paddock.llm.kd_shards import document_shards
 from paddock.llm.mixing import mix_sources, word_count
 from paddock.llm.near_texts import near_duplicates
@@ -100,3 +101,8 @@ def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     bits = -F.col("score") / F.log10(F.lit(2.0)) / F.greatest("n_bytes", F.lit(1))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", bits.alias("bits_per_byte"))
+
+
+def exact_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of equal text but for white space, and the longest of each group, which stays."""
+    return exact_copies(table(spark, tables_dir, "documents"))
