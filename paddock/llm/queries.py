@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from paddock.llm.mixing import mix_sources, word_count
 from paddock.llm.near_texts import near_duplicates
 from paddock.llm.near_vectors import near_vectors
 from paddock.llm.quality import with_quality
+from paddock.llm.stored import same_keys, stored
 from paddock.llm.token_counts import count_tokens
 from paddock.llm.token_files import read_token_files, token_digests, write_token_files
 from paddock.llm.toxicity import score_toxicity, train_toxicity
+from paddock.llm.vector_codes import vector_codes
 from paddock.session import new_run_folder
 
 
@@ -106,3 +109,13 @@ def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of equal text but for white space, and the longest of each group, which stays."""
     return exact_copies(table(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings as four bytes each, and what the codes lose, by vector and by label."""
+    coded, codebooks = vector_codes(table(spark, tables_dir, "embeddings"))
+    lost = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label_errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return coded.join(lost, same_keys(coded, lost, ["label"])).select(
+        "vec_id", F.array_join(code, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
