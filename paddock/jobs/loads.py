@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..datasets import DATASETS, DIMENSIONS, FACTS
 from ..lake import PROCESSED, Lake, register_table
 from ..operators.keyed import validate_keyed_batch
-from ..plans.cleaning import clean
+from ..plans.cleaning import clean, cleaned_schema
 from ..plans.stored_sql import STORED_TABLES_SQL as _STORED
 from ..sinks.tables import (overwrite_races, overwrite_table, read_table, release_staging,
                             replace_races, staging_path, table_exists, upsert_races)
@@ -42,7 +42,7 @@ def ingest_dimension(spark: SparkSession, lake: Lake, source, name: str, file_da
     overwrite_table(cleaned_batch(spark, source, name, file_date, data_source, clock), path,
                     ds.partition_by)
     if register:
-        register_table(spark, lake, PROCESSED, ds.table, partitioned=ds.partition_by is not None)
+        register_table(spark, lake, PROCESSED, ds.table, cleaned_schema(spark, ds), ds.partition_by)
     return path
 
 
@@ -63,6 +63,7 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
     batch = cleaned_batch(spark, source, name, file_date, data_source, clock)
     if mode == "full":
         overwrite_races(lake, batch, path)
+        record_delivery(lake, name, file_date, batch)
         return {"path": path}
     if mode == "replace":
         staged, staged_path = _materialize(spark, batch, path)
@@ -70,6 +71,7 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
         accepted = staged.where(F.col("race_id").isNotNull())
         replace_races(spark, lake, accepted, path)
         write_quarantine(lake, name, file_date, rejected)
+        record_delivery(lake, name, file_date, accepted)
         release_staging(spark, staged_path, batch.schema)
         return {"path": path}
     staged, staged_path = _materialize(spark, batch, path)
@@ -81,6 +83,7 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
     write_quarantine(lake, name, file_date, marked.where(F.col("reason").isNotNull()))
     upsert_races(spark, lake, marked.where(F.col("reason").isNull()).drop("reason"), path,
                  list(ds.merge_key))
+    record_delivery(lake, name, file_date, marked)
     release_staging(spark, staged_path, batch.schema)
     release_staging(spark, marked_path, marked.schema)
     return {"path": path}
@@ -96,6 +99,19 @@ def write_quarantine(lake: Lake, name: str, file_date: str, rejected: DataFrame)
     overwrite_table(rows, f"{lake.quarantine(DATASETS[name].table)}/file_date={file_date}")
 
 
+def record_delivery(lake: Lake, name: str, file_date: str, batch: DataFrame) -> None:
+    """Keep the ids of the races that a drop held, so later steps open only their folders."""
+    races = batch.where(F.col("race_id").isNotNull()).select("race_id").distinct()
+    overwrite_table(races, f"{lake.deliveries(DATASETS[name].table)}/file_date={file_date}")
+
+
+def delivered_races(spark: SparkSession, lake: Lake, name: str, file_date: str) -> DataFrame:
+    """The races that one drop held rows of; one small row each."""
+    path = lake.deliveries(DATASETS[name].table)
+    return read_table(spark, path, "race_id BIGINT, file_date STRING").where(
+        F.col("file_date") == F.lit(file_date)).select("race_id")
+
+
 def load_drop(spark: SparkSession, lake: Lake, source, file_date: str, data_source: str,
               mode: str = "upsert", clock=None) -> dict:
     """Load all eight datasets of one drop; dimensions first, then facts."""
@@ -110,7 +126,11 @@ def load_drop(spark: SparkSession, lake: Lake, source, file_date: str, data_sour
 def register_cleaned(spark: SparkSession, lake: Lake) -> None:
     """Make every cleaned table readable by name, with the partitions it has now."""
     for ds in DATASETS.values():
-        register_table(spark, lake, PROCESSED, ds.table, partitioned=ds.partition_by is not None)
+        rows = spark.createDataFrame([], cleaned_schema(spark, ds))
+        if ds.is_fact:
+            rows = lake.with_race_partition(rows)
+        register_table(spark, lake, PROCESSED, ds.table, rows.schema,
+                       lake.race_partition() if ds.is_fact else ds.partition_by)
 
 
 def load_full(spark: SparkSession, lake: Lake, source, file_date: str, data_source: str,
@@ -138,7 +158,7 @@ def load_all(spark: SparkSession, lake: Lake, source, data_source: str, mode: st
 def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Row count of each of the eight cleaned tables, read from storage."""
     parts = [
-        spark.read.parquet(lake.processed(DATASETS[n].table))
+        read_table(spark, lake.processed(DATASETS[n].table), cleaned_schema(spark, n))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(DATASETS[n].table).alias("table_name"), "row_count")
         for n in (*DIMENSIONS, *FACTS)

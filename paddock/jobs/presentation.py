@@ -9,19 +9,30 @@ table. Untouched seasons and races keep their files.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..functions.columns import load_time
 from ..lake import PRESENTATION, Lake
 from ..plans import marts
-from ..sinks.tables import (create_typed_table, merge_selected, read_table, replace_partitions,
-                            replace_races, upsert_races)
+from ..sinks.tables import (create_typed_table, empty_partitions, merge_selected, overwrite_table, read_table,
+                            replace_partitions, replace_races, table_exists, upsert_races)
+
+log = logging.getLogger(__name__)
 
 RACE_RESULTS = "race_results"
 DRIVER_STANDINGS = "driver_standings"
 CONSTRUCTOR_STANDINGS = "constructor_standings"
+DRIVER_TEAM_STANDINGS = "driver_team_standings"
 SCORED_RESULTS = "calculated_race_results"
+STANDINGS = {DRIVER_STANDINGS: marts.driver_standings, DRIVER_TEAM_STANDINGS: marts.driver_team_standings,
+             CONSTRUCTOR_STANDINGS: marts.constructor_standings}
+
+RACE_SEASONS = "race_seasons"
+RACE_SEASONS_SCHEMA = "race_id BIGINT, race_year INT"
 
 # Declared types of the merged scored table; points are stored as whole numbers.
 SCORED_TABLE_SCHEMA = (
@@ -54,32 +65,56 @@ def replace_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, race
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    from ..sinks.tables import staging_path
-
-    staged = staging_path(path)
+    """Write a drop's rows beside their table; the next drop's rows take their place."""
+    staged = f"{path}__staging/drop"
     df.write.mode("overwrite").parquet(staged)
     return spark.read.schema(df.schema).parquet(staged)
 
 
-def refresh_standings(spark: SparkSession, lake: Lake, drop_rows: DataFrame,
-                      history_table: str = RACE_RESULTS) -> DataFrame:
-    """Recompute driver and constructor standings for the seasons ``drop_rows`` touch.
+def touched_seasons(spark: SparkSession, lake: Lake, drop_rows: DataFrame, history: DataFrame) -> tuple[list, DataFrame]:
+    """Seasons that hold or ever held a race of ``drop_rows``, and the ids of all races of those seasons.
+
+    A small table notes under which season each race was stored. So a season that
+    loses a race to another one counts as touched too, and its races are found
+    without opening every race's folder.
+    """
+    path = lake.presentation(RACE_SEASONS)
+    pairs = (drop_rows if table_exists(spark, path) else history).select("race_id", "race_year").distinct()
+    pairs.write.mode("append").parquet(path)
+    known = read_table(spark, path, RACE_SEASONS_SCHEMA)
+    seasons = known.join(drop_rows.select("race_id").distinct(), "race_id", "left_semi").select("race_year").distinct()
+    years = [r[0] for r in seasons.collect()]  # bounded by the calendar
+    return years, known.where(in_seasons(years)).select("race_id").distinct()
+
+
+def in_seasons(years: list) -> Column:
+    """Rows of these seasons; None stands for rows without one."""
+    listed = F.coalesce(F.col("race_year").isin([y for y in years if y is not None]), F.lit(False))
+    return listed | F.col("race_year").isNull() if None in years else listed
 
-    Each touched season is recomputed from all its stored wide rows and its
-    folder replaced; other seasons are not read or written. Returns the
-    touched seasons.
+
+def refresh_standings(spark: SparkSession, lake: Lake, drop_rows: DataFrame) -> list:
+    """Recompute all stored standings of the seasons whose races ``drop_rows`` hold.
+
+    Each touched season is recomputed from all its stored wide rows and replaces
+    its folder; one left without rows loses its standings. Other seasons are not
+    read or written. Returns the touched seasons.
     """
-    seasons = drop_rows.select("race_year").distinct()
-    # At most one value per season: a bounded list, pushed into the scan so
-    # Parquet skips the files of untouched seasons.
-    years = [r[0] for r in seasons.collect()]
-    history = read_table(spark, lake.presentation(history_table), marts.RACE_RESULTS_SCHEMA,
+    history = read_table(spark, lake.presentation(RACE_RESULTS), marts.RACE_RESULTS_SCHEMA,
                          marts.RACE_RESULTS_COLUMNS)
-    touched = history.where(F.col("race_year").isin(years))
-    replace_partitions(marts.driver_standings(touched), lake.presentation(DRIVER_STANDINGS), "race_year")
-    replace_partitions(marts.constructor_standings(touched), lake.presentation(CONSTRUCTOR_STANDINGS),
-                       "race_year")
-    return seasons
+    years, races = touched_seasons(spark, lake, drop_rows, history)
+    store_standings(spark, lake, history.join(races, "race_id", "left_semi"), years)
+    return years
+
+
+def store_standings(spark: SparkSession, lake: Lake, history: DataFrame, years: list) -> None:
+    """Store every kind of standings of the given seasons, computed from their wide rows."""
+    rows = history.where(in_seasons(years))
+    left = {r[0] for r in rows.select("race_year").distinct().collect()}
+    for table, standings in STANDINGS.items():
+        found, path = standings(rows), lake.presentation(table)
+        replace_partitions(found, path, "race_year")
+        empty_partitions(spark, found, path, "race_year", [y for y in years if y not in left])
 
 
 def refresh_scored_results(spark: SparkSession, lake: Lake, batch: DataFrame, drivers: DataFrame,
@@ -103,7 +138,20 @@ def refresh_scored_results(spark: SparkSession, lake: Lake, batch: DataFrame, dr
                    SCORED_TABLE_SCHEMA)
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
-    return {"batch_rows": staged.count(), "stored_rows": spark.table(name).count()}
+    counts = {"batch_rows": staged.count(), "stored_rows": spark.table(name).count()}
+    log.info("scored results: %(batch_rows)d rows merged, %(stored_rows)d stored", counts)
+    return counts
+
+
+def replace_scored_results(spark: SparkSession, lake: Lake, results: DataFrame, drivers: DataFrame,
+                           constructors: DataFrame, races: DataFrame,
+                           clock: _dt.datetime | str | None = None) -> None:
+    """Store the top-ten finishes of all cleaned results anew; results stored twice count twice."""
+    scored = marts.scored_results(results, drivers, constructors, races, with_ids=True)
+    types = StructType.fromDDL(SCORED_TABLE_SCHEMA)
+    dated = scored.withColumns({"created_date": load_time(clock), "updated_date": F.lit(None)})
+    overwrite_table(dated.select(*(F.col(f.name).cast(f.dataType) for f in types)), lake.presentation(SCORED_RESULTS),
+                    "race_year")
 
 
 def store_scored_results(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
 QUARANTINE = "quarantine"
+DELIVERIES = "deliveries"
 
 
 RACE_FOLDER = "race_folder"
@@ -51,6 +53,10 @@ class Lake:
     def quarantine(self, table: str) -> str:
         return self.path(QUARANTINE, table)
 
+    def deliveries(self, table: str) -> str:
+        """Which races each drop held rows of, one folder per drop."""
+        return self.path(DELIVERIES, table)
+
     def database(self, layer: str) -> str:
         return self.processed_db if layer == PROCESSED else self.presentation_db
 
@@ -81,13 +87,15 @@ def drop_databases(spark: SparkSession, lake: Lake) -> None:
 
 
 def register_table(spark: SparkSession, lake: Lake, layer: str, table: str,
-                   partitioned: bool = False) -> str:
-    """(Re)register a table written by path; returns its qualified name."""
+                   schema: StructType, partition_by: str | None = None) -> str:
+    """(Re)register a table written by path with its declared columns; returns its qualified name."""
     name = f"{lake.database(layer)}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(layer)} LOCATION '{lake.layer(layer)}'")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{lake.path(layer, table)}'")
-    if partitioned:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{lake.path(layer, table)}'")
+    if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
     return name

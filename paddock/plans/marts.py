@@ -35,6 +35,8 @@ STANDINGS_SCHEMA = (
     "race_year INT, driver_name STRING, driver_nationality STRING, total_points DOUBLE, wins BIGINT, "
     "rankings INT"
 )
+DRIVER_TEAM_STANDINGS_SCHEMA = STANDINGS_SCHEMA.replace("total_points", "team STRING, total_points")
+CONSTRUCTOR_STANDINGS_SCHEMA = "race_year INT, team STRING, total_points DOUBLE, wins BIGINT, rankings INT"
 
 
 def standings_order() -> list:

@@ -5,11 +5,11 @@ job: read only the partitions the batch touches, anti-join them against the
 batch's keys, add the batch, stage the result, then replace those partitions
 with a dynamic partition overwrite. Other partitions keep their files.
 
-Guarantees and limits: one writer per table at a time; a merge replaces its
-partitions in one job commit but is not atomic across partitions if that
-commit fails midway, and the staged copy is left in place for recovery until
-the commit succeeds. The sink interface (batch, keys, partition column) is
-narrow enough for a real ``MERGE INTO`` to replace it.
+Guarantees and limits: one writer per table at a time. A merge replaces its
+partitions in one job commit. If a run stops within that commit, rows are missing
+until the next write to the table, which first completes the broken merge from its
+staged copy (:func:`finish_merge`). The sink interface (batch, keys, partition
+column) is narrow enough for a real ``MERGE INTO`` to replace it.
 """
 
 from __future__ import annotations
@@ -88,6 +88,54 @@ def release_staging(spark: SparkSession, staged: str, schema: StructType) -> Non
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(staged)
 
 
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}__staging/pending"
+
+
+def merge_in(spark: SparkSession, merged: DataFrame, path: str, partition_by: str) -> None:
+    """Replace partitions by rows that were computed from the table itself.
+
+    The rows are staged first, and a note beside the table names the staged copy
+    until the table holds it, so a run that stops midway loses nothing.
+    """
+    staged = staging_path(path)
+    clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
+    spark.createDataFrame([(staged, partition_by)], "staged STRING, partition_by STRING").coalesce(1) \
+        .write.mode("overwrite").parquet(_pending(path))
+    finish_merge(spark, path)
+
+
+def finish_merge(spark: SparkSession, path: str) -> None:
+    """Complete the merge noted beside the table, if any; doing so twice changes nothing."""
+    try:
+        notes = spark.read.schema("staged STRING, partition_by STRING").parquet(_pending(path))
+    except AnalysisException:
+        return  # nothing was ever merged here
+    for staged, partition_by in notes.collect():
+        rows = read_table(spark, staged) if table_exists(spark, staged) else None
+        if rows is not None:
+            replace_partitions(rows, path, partition_by)
+        forget_merge(spark, path)
+        if rows is not None:
+            release_staging(spark, staged, rows.schema)
+
+
+def forget_merge(spark: SparkSession, path: str) -> None:
+    """Drop the note of a broken merge, as after the whole table was overwritten."""
+    spark.createDataFrame([], "staged STRING, partition_by STRING").write.mode("overwrite").parquet(_pending(path))
+
+
+def empty_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str, values: list) -> None:
+    """Leave no row in the partitions of ``values``; ``rows`` gives the table's columns.
+
+    Each of them keeps an empty file and takes a small job of its own.
+    """
+    nothing = spark.createDataFrame([], rows.drop(partition_by).schema)
+    for value in values:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={folder}")
+
+
 def _touched_values(batch: DataFrame, partition_by: str) -> list:
     """Distinct partition values of a small bounded batch (seasons), for a static filter."""
     return [r[0] for r in batch.select(partition_by).distinct().collect()]
@@ -115,16 +163,13 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     if partition_by not in key:
         raise ValueError("the merge key must include the partition column")
     columns = batch.columns
+    finish_merge(spark, path)
     if not table_exists(spark, path):
         replace_partitions(batch, path, partition_by)
         return
     current = _touched_partitions(read_table(spark, path, batch.schema, columns), batch, partition_by)
     kept = current.join(batch.select(*key), key, "left_anti")
-    merged = kept.unionByName(batch)
-    staged = staging_path(path)
-    clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
-    replace_partitions(read_table(spark, staged, batch.schema, columns), path, partition_by)
-    release_staging(spark, staged, batch.schema)
+    merge_in(spark, kept.unionByName(batch), path, partition_by)
 
 
 def replace_groups_within_partitions(spark: SparkSession, batch: DataFrame, path: str,
@@ -136,15 +181,13 @@ def replace_groups_within_partitions(spark: SparkSession, batch: DataFrame, path
     partition are rewritten unchanged.
     """
     columns = batch.columns
+    finish_merge(spark, path)
     if not table_exists(spark, path):
         replace_partitions(batch, path, partition_by)
         return
     current = _touched_partitions(read_table(spark, path, batch.schema, columns), batch, partition_by)
     kept = current.join(batch.select(group).distinct(), group, "left_anti")
-    staged = staging_path(path)
-    kept.unionByName(batch).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
-    replace_partitions(read_table(spark, staged, batch.schema, columns), path, partition_by)
-    release_staging(spark, staged, batch.schema)
+    merge_in(spark, kept.unionByName(batch), path, partition_by)
 
 
 def upsert_races(spark: SparkSession, lake, batch: DataFrame, path: str, key: list[str]) -> None:
@@ -157,6 +200,7 @@ def upsert_races(spark: SparkSession, lake, batch: DataFrame, path: str, key: li
 def replace_races(spark: SparkSession, lake, batch: DataFrame, path: str) -> None:
     """Replace every race present in the batch in a race-partitioned table."""
     if lake.race_folder_width <= 1:
+        finish_merge(spark, path)
         replace_partitions(batch, path, "race_id")
     else:
         replace_groups_within_partitions(spark, lake.with_race_partition(batch), path, "race_id",
@@ -165,6 +209,7 @@ def replace_races(spark: SparkSession, lake, batch: DataFrame, path: str) -> Non
 
 def overwrite_races(lake, batch: DataFrame, path: str) -> None:
     """Overwrite a whole race-partitioned table."""
+    forget_merge(batch.sparkSession, path)
     overwrite_table(lake.with_race_partition(batch), path, lake.race_partition())
 
 
@@ -191,6 +236,7 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[
         target = StructType.fromDDL(schema)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
+    finish_merge(spark, path)
     inserted = source.withColumns({"created_date": now, "updated_date": F.lit(None).cast("timestamp")})
     if not table_exists(spark, path):
         replace_partitions(typed(inserted), path, partition_by)
@@ -224,15 +270,12 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str, key: list[
         F.when(in_t & in_s, now).when(in_t, t_cols["updated_date"])
         .otherwise(F.lit(None).cast("timestamp")).alias("updated_date")
     )
-    merged = typed(joined.select(*out))
-    staged = staging_path(path)
-    clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
-    replace_partitions(read_table(spark, staged, stored_schema, all_columns), path, partition_by)
-    release_staging(spark, staged, stored_schema)
+    merge_in(spark, typed(joined.select(*out)), path, partition_by)
 
 
 def empty_table(spark: SparkSession, path: str) -> None:
     """Remove every row and partition of a stored table; the next load starts afresh."""
+    forget_merge(spark, path)
     if table_exists(spark, path):
         schema = read_table(spark, path).schema
         overwrite_table(spark.createDataFrame([], schema), path, schema.names[-1])

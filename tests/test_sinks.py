@@ -101,3 +101,33 @@ def test_replace_equals_drop_then_append(spark, scratch, tmp_path):
     a = runs.replace_results(spark, archive).select(*cols).collect()
     b = runs.drop_partitions_append(spark, archive).select(*cols).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_a_merge_broken_after_deleting_partitions_is_completed_later(spark, scratch, monkeypatch):
+    """The next merge first restores what the broken one had staged."""
+    path, key = f"{scratch}/t", ["k", "race_id"]
+    T.upsert(spark, spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "c")], SCHEMA), path, key, "race_id")
+    second = spark.createDataFrame([(2, 1, "B"), (4, 1, "d")], SCHEMA)
+
+    def stop_midway(rows, target, partition_by):
+        for file in _files(target, 1):
+            os.remove(file)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(T, "replace_partitions", stop_midway)
+        with pytest.raises(RuntimeError):
+            T.upsert(spark, second, path, key, "race_id")
+    assert _rows(T.read_table(spark, path, SCHEMA)) == [(3, 2, "c")]
+    T.upsert(spark, second, path, key, "race_id")
+    expected = [(1, 1, "a"), (2, 1, "B"), (3, 2, "c"), (4, 1, "d")]
+    assert _rows(T.read_table(spark, path, SCHEMA)) == expected
+    T.finish_merge(spark, path)
+    assert _rows(T.read_table(spark, path, SCHEMA)) == expected
+
+
+def test_partitions_can_be_emptied(spark, scratch):
+    path = f"{scratch}/t"
+    T.replace_partitions(spark.createDataFrame([(1, 1, "a"), (2, None, "b"), (3, 3, "c")], SCHEMA), path, "race_id")
+    T.empty_partitions(spark, spark.createDataFrame([], SCHEMA), path, "race_id", [1, None])
+    assert _rows(T.read_table(spark, path, SCHEMA)) == [(3, 3, "c")]
