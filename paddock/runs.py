@@ -93,20 +93,18 @@ def season_slice(spark: SparkSession, archive_dir: str, race_year: int = 2020) -
     return analyses.season_slice(stored, race_year)
 
 
-def race_classification(spark: SparkSession, archive_dir: str, race_year: int | None = None,
+def race_classification(spark: SparkSession, archive_dir: str, race_year: int = 2020,
                         race_name: str | None = None) -> DataFrame:
     """One named race of one season from the stored race results, most points first.
 
-    Without arguments, the race with the highest race id in the stored table.
+    By default the season's last race: the name that the rows with its highest race
+    id have, by the latest drop among them.
     """
     stored = race_results_history(spark, archive_dir)
-    if race_year is None or race_name is None:
-        newest = stored.orderBy(F.col("race_id").desc()).limit(1)
-        year = newest.select("race_year").scalar()
-        name = newest.select("race_name").scalar()
-        return stored.where((F.col("race_year") == year) & (F.col("race_name") == name)).orderBy(
-            F.col("points").desc_nulls_last()
-        )
+    if race_name is None:
+        last = stored.where(F.col("race_year") == race_year).agg(
+            F.max(F.struct("race_id", "file_date", "race_name")).alias("last")).first().last
+        race_name = last.race_name if last else None
     return analyses.race_classification(stored, race_year, race_name)
 
 

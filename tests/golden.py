@@ -66,8 +66,11 @@ def _dims(fd):
     return circuits, races, drivers, constructors
 
 
-def write_archive(spark, folder: str, drops=(D1, D2)) -> str:
-    """Write the golden drops as an archive folder (one Parquet table per dataset)."""
+def write_archive(spark, folder: str, drops=(D1, D2), changes: dict | None = None) -> str:
+    """Write the golden drops as an archive folder (one Parquet table per dataset).
+
+    ``changes`` maps (drop, dataset, id) to values that its row has instead; None leaves the row out.
+    """
     os.makedirs(folder, exist_ok=True)
     tables = {n: [] for n in DATASETS}
     for fd in drops:
@@ -84,6 +87,13 @@ def write_archive(spark, folder: str, drops=(D1, D2)) -> str:
         tables["qualifying"].append({"qualifyId": 1, "raceId": 1, "driverId": 1, "constructorId": 10,
                                      "number": 1, "position": 1, "q1": "1:29.000", "q2": "\\N", "q3": "",
                                      "file_date": fd})
+    for (file_date, name, row_id), values in (changes or {}).items():
+        key = f"{name[:-1]}Id"
+        row = next(r for r in tables[name] if (r["file_date"], r[key]) == (file_date, row_id))
+        if values is None:
+            tables[name].remove(row)
+        else:
+            row.update(values)
     for name, rows in tables.items():
         schema = f"{DATASETS[name].raw_schema}, file_date STRING"
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
