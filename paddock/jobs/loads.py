@@ -113,12 +113,12 @@ def delivered_races(spark: SparkSession, lake: Lake, name: str, file_date: str)
 
 
 def load_drop(spark: SparkSession, lake: Lake, source, file_date: str, data_source: str,
-              mode: str = "upsert", clock=None) -> dict:
-    """Load all eight datasets of one drop; dimensions first, then facts."""
+              mode: str = "upsert", clock=None, facts: tuple[str, ...] = FACTS) -> dict:
+    """Load one drop; its dimensions first, then its facts, all of them by default."""
     out = {}
     for name in DIMENSIONS:
         out[name] = ingest_dimension(spark, lake, source, name, file_date, data_source, clock)
-    for name in FACTS:
+    for name in facts:
         out[name] = ingest_fact(spark, lake, source, name, file_date, data_source, mode, clock)
     return out
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from ..functions.columns import load_time
 from ..lake import PRESENTATION, Lake
 from ..plans import marts
-from ..sinks.tables import (create_typed_table, empty_partitions, merge_selected, overwrite_table, read_table,
-                            replace_partitions, replace_races, table_exists, upsert_races)
+from ..sinks.tables import (create_typed_table, empty_partitions, merge_in, merge_selected, overwrite_table,
+                            read_table, replace_partitions, replace_races, table_exists, upsert_races)
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def merge_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, races:
                        circuits: DataFrame, drivers: DataFrame, constructors: DataFrame,
                        clock: _dt.datetime | str | None = None) -> DataFrame:
     """Merge one drop's wide rows on (race_id, driver_id); returns the drop's wide rows."""
-    rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock)
+    rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock, with_team_id=True)
     path = lake.presentation(RACE_RESULTS)
     staged = _stage(spark, rows, path)
     upsert_races(spark, lake, staged, path, ["race_id", "driver_id"])
@@ -57,7 +57,7 @@ def replace_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, race
                          circuits: DataFrame, drivers: DataFrame, constructors: DataFrame,
                          clock: _dt.datetime | str | None = None, table: str = RACE_RESULTS) -> DataFrame:
     """Replace whole races with one drop's wide rows (replace mode)."""
-    rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock)
+    rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock, with_team_id=True)
     path = lake.presentation(table)
     staged = _stage(spark, rows, path)
     replace_races(spark, lake, staged, path)
@@ -71,8 +71,9 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(staged)
 
 
-def touched_seasons(spark: SparkSession, lake: Lake, drop_rows: DataFrame, history: DataFrame) -> tuple[list, DataFrame]:
-    """Seasons that hold or ever held a race of ``drop_rows``, and the ids of all races of those seasons.
+def touched_seasons(spark: SparkSession, lake: Lake, drop_rows: DataFrame, races: DataFrame,
+                    history: DataFrame) -> tuple[list, DataFrame]:
+    """Seasons that hold or ever held one of ``races``, and the ids of all races of those seasons.
 
     A small table notes under which season each race was stored. So a season that
     loses a race to another one counts as touched too, and its races are found
@@ -82,7 +83,7 @@ def touched_seasons(spark: SparkSession, lake: Lake, drop_rows: DataFrame, histo
     pairs = (drop_rows if table_exists(spark, path) else history).select("race_id", "race_year").distinct()
     pairs.write.mode("append").parquet(path)
     known = read_table(spark, path, RACE_SEASONS_SCHEMA)
-    seasons = known.join(drop_rows.select("race_id").distinct(), "race_id", "left_semi").select("race_year").distinct()
+    seasons = known.join(races.select("race_id").distinct(), "race_id", "left_semi").select("race_year").distinct()
     years = [r[0] for r in seasons.collect()]  # bounded by the calendar
     return years, known.where(in_seasons(years)).select("race_id").distinct()
 
@@ -93,16 +94,17 @@ def in_seasons(years: list) -> Column:
     return listed | F.col("race_year").isNull() if None in years else listed
 
 
-def refresh_standings(spark: SparkSession, lake: Lake, drop_rows: DataFrame) -> list:
+def refresh_standings(spark: SparkSession, lake: Lake, drop_rows: DataFrame, races: DataFrame | None = None) -> list:
     """Recompute all stored standings of the seasons whose races ``drop_rows`` hold.
 
+    ``races`` names the races if some of them have no rows any more.
     Each touched season is recomputed from all its stored wide rows and replaces
     its folder; one left without rows loses its standings. Other seasons are not
     read or written. Returns the touched seasons.
     """
     history = read_table(spark, lake.presentation(RACE_RESULTS), marts.RACE_RESULTS_SCHEMA,
                          marts.RACE_RESULTS_COLUMNS)
-    years, races = touched_seasons(spark, lake, drop_rows, history)
+    years, races = touched_seasons(spark, lake, drop_rows, drop_rows if races is None else races, history)
     store_standings(spark, lake, history.join(races, "race_id", "left_semi"), years)
     return years
 
@@ -154,6 +156,51 @@ def replace_scored_results(spark: SparkSession, lake: Lake, results: DataFrame,
                     "race_year")
 
 
+def restate_results(spark: SparkSession, lake: Lake, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                    constructors: DataFrame) -> None:
+    """Carry the dimensions' present values into the stored wide results, standings and scored results.
+
+    Only races with a changed row, and the seasons that they are or were in, are
+    rewritten. A second run changes nothing.
+    """
+    path, part = lake.presentation(RACE_RESULTS), lake.race_partition()
+    wide = read_table(spark, path, marts.STORED_RACE_RESULTS_SCHEMA)
+    restated = lake.with_race_partition(marts.restated_results(wide, races, circuits, drivers, constructors))
+    columns = dict.fromkeys(["race_id", "race_year", part])
+    changed = _stage(spark, restated.where("changed").select(*columns).distinct(), path)
+    if changed.isEmpty():
+        return
+    rows = restated.drop("changed").join(changed.select(part).distinct(), part, "left_semi")
+    merge_in(spark, rows, path, part)
+    refresh_standings(spark, lake, changed)
+    if table_exists(spark, lake.presentation(SCORED_RESULTS)):
+        names = read_table(spark, path, marts.RACE_RESULTS_SCHEMA).join(
+            changed.select("race_id").distinct(), "race_id", "left_semi").select(
+            "race_id", "driver_id", F.struct("race_year", "team", "driver_name").alias("_now"))
+        scored = read_table(spark, lake.presentation(SCORED_RESULTS), SCORED_TABLE_SCHEMA)
+        known = F.col("_now").isNotNull()
+        rows = scored.join(changed.select("race_id").distinct(), "race_id", "left_semi").join(
+            names, ["race_id", "driver_id"], "left").withColumns({
+                "race_year": F.when(known, F.col("_now.race_year")).otherwise(F.col("race_year")),
+                "team_name": F.when(known, F.col("_now.team")).otherwise(F.col("team_name")),
+                "driver_name": F.when(known, F.col("_now.driver_name")).otherwise(F.col("driver_name"))})
+        replace_scored_races(spark, lake, rows.select(*SCORED_COLUMNS), changed)
+
+
+def replace_scored_races(spark: SparkSession, lake: Lake, rows: DataFrame, races: DataFrame) -> None:
+    """Make ``rows`` all stored scored results of ``races``, whichever seasons these are or were in."""
+    path = lake.presentation(SCORED_RESULTS)
+    rows = _stage(spark, rows, path)
+    races = races.select("race_id").distinct()
+    scored = read_table(spark, path, SCORED_TABLE_SCHEMA, SCORED_COLUMNS)
+    seasons = scored.join(races, "race_id", "left_semi").select("race_year").union(rows.select("race_year")).distinct()
+    years = [r[0] for r in seasons.collect()]
+    kept = scored.where(in_seasons(years)).join(races, "race_id", "left_anti")
+    left = {r[0] for r in kept.select("race_year").union(rows.select("race_year")).distinct().collect()}
+    merge_in(spark, kept.unionByName(rows), path, "race_year")
+    empty_partitions(spark, rows, path, "race_year", [y for y in years if y not in left])
+
+
 def store_scored_results(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Store the scored results by path, overwriting any earlier version; returns the stored rows."""
     scored.write.mode("overwrite").parquet(path)

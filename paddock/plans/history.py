@@ -93,15 +93,15 @@ class DropHistory:
     def _dims_by_drop(self):
         return tuple(self.cleaned(name) for name in ("races", "circuits", "drivers", "constructors"))
 
-    def race_results_by_drop(self) -> DataFrame:
+    def race_results_by_drop(self, with_team_id: bool = False) -> DataFrame:
         """race_results of every drop: each drop's accepted results with its own snapshots."""
         races, circuits, drivers, constructors = self._dims_by_drop()
         return marts.race_results(self.accepted("results"), races, circuits, drivers, constructors,
-                                  by_drop=True, clock=self.clock)
+                                  by_drop=True, clock=self.clock, with_team_id=with_team_id)
 
-    def race_results_history(self) -> DataFrame:
+    def race_results_history(self, with_team_id: bool = False) -> DataFrame:
         """Wide results merged drop by drop on (race_id, driver_id): latest row per pair."""
-        return latest_per_key(self.race_results_by_drop(), ("race_id", "driver_id"))
+        return latest_per_key(self.race_results_by_drop(with_team_id), ("race_id", "driver_id"))
 
     def race_results_replace_history(self) -> DataFrame:
         """Wide results where each drop's joined rows replace its races' rows."""

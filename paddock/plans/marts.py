@@ -31,6 +31,8 @@ RACE_RESULTS_SCHEMA = (
     "grid INT, fastest_lap INT, race_time STRING, points FLOAT, position INT, file_date STRING, "
     "created_date TIMESTAMP"
 )
+# The stored table also keeps each row's team id, by which names can be restated.
+STORED_RACE_RESULTS_SCHEMA = RACE_RESULTS_SCHEMA + ", constructor_id BIGINT"
 STANDINGS_SCHEMA = (
     "race_year INT, driver_name STRING, driver_nationality STRING, total_points DOUBLE, wins BIGINT, "
     "rankings INT"
@@ -46,7 +48,7 @@ def standings_order() -> list:
 
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                  drivers: DataFrame, constructors: DataFrame, by_drop: bool = False,
-                 clock: _dt.datetime | str | None = None) -> DataFrame:
+                 clock: _dt.datetime | str | None = None, with_team_id: bool = False) -> DataFrame:
     """One wide row per result whose race, circuit, driver and team all exist.
 
     Inputs are cleaned tables; results are a drop's accepted batch (or several
@@ -79,7 +81,32 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
         .join(dr, [*d, "driver_id"])
         .join(t, [*d, "constructor_id"])
     )
-    return joined.withColumn("created_date", load_time(clock)).select(*RACE_RESULTS_COLUMNS)
+    team_id = ["constructor_id"] if with_team_id else []
+    return joined.withColumn("created_date", load_time(clock)).select(*RACE_RESULTS_COLUMNS, *team_id)
+
+
+def restated_results(wide: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                     constructors: DataFrame) -> DataFrame:
+    """Stored wide rows with the values their race, circuit, driver and team have now, and ``changed``.
+
+    Rows find them by id, never by name. A value that is NULL now replaces the stored
+    one; where the id itself is missing, the stored values stay. The circuit is the
+    one that the race has now.
+    """
+    race = races.select("race_id", F.struct("race_year", "race_name", "race_timestamp", "circuit_id").alias("_race"))
+    circuit = circuits.select(F.col("circuit_id").alias("_circuit_id"), F.struct("location").alias("_circuit"))
+    driver = drivers.select("driver_id", F.struct("name", "number", "nationality").alias("_driver"))
+    team = constructors.select("constructor_id", F.struct("name").alias("_team"))
+    joined = wide.join(race.distinct(), "race_id", "left").join(
+        circuit.distinct(), F.col("_race.circuit_id") == F.col("_circuit_id"), "left").join(
+        driver.distinct(), "driver_id", "left").join(team.distinct(), "constructor_id", "left")
+    sources = {"race_year": "_race.race_year", "race_name": "_race.race_name", "race_date": "_race.race_timestamp",
+               "circuit_location": "_circuit.location", "driver_name": "_driver.name",
+               "driver_number": "_driver.number", "driver_nationality": "_driver.nationality", "team": "_team.name"}
+    now = {c: F.when(F.col(source.split(".")[0]).isNotNull(), F.col(source)).otherwise(F.col(c))
+           for c, source in sources.items()}
+    same = F.struct(*sources).eqNullSafe(F.struct(*(value.alias(c) for c, value in now.items())))
+    return joined.select(*(now[c].alias(c) if c in now else c for c in wide.columns), (~same).alias("changed"))
 
 
 def _standings(history: DataFrame, grain: list[str], rank_by: list[str]) -> DataFrame:

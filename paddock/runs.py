@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from .datasets import DATASETS
 from .jobs import presentation as pres
-from .jobs.loads import ingest_dimension
+from .jobs.loads import ingest_dimension, load_drop
+from .jobs.weekly import rebuild, refresh_presentation_for_drop
 from .jobs.weekly import refresh_presentation as _refresh_presentation
-from .jobs.weekly import rebuild
 from .lake import PROCESSED, Lake, register_table
 from .plans import analyses, marts
 from .plans.cleaning import cleaned_schema, partition_column_last
@@ -138,6 +138,18 @@ def rebuild_layers(spark: SparkSession, archive_dir: str) -> DataFrame:
     return counts
 
 
+def restate_marts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Stored wide results of all drops, restated with the newest names, seasons and places."""
+    lake, source = _lake(spark, "restate"), ArchiveDrops(spark, archive_dir)
+    for d in source.dates("results"):
+        load_drop(spark, lake, source, d, "archive", facts=("results",))
+        refresh_presentation_for_drop(spark, lake, d)
+    pres.restate_results(spark, lake, *(read_table(spark, lake.processed(DATASETS[n].table), cleaned_schema(spark, n))
+                                        for n in ("races", "circuits", "drivers", "constructors")))
+    return read_table(spark, lake.presentation(pres.RACE_RESULTS), marts.RACE_RESULTS_SCHEMA,
+                      marts.RACE_RESULTS_COLUMNS)
+
+
 def create_table_as(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Create the scored results as a new named table in a fresh database; read it back."""
     lake = _lake(spark, "ctas")
