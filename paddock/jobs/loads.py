@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,6 +113,21 @@ def delivered_races(spark: SparkSession, lake: Lake, name: str, file_date: str)
         F.col("file_date") == F.lit(file_date)).select("race_id")
 
 
+def drops_of(spark: SparkSession, lake: Lake, name: str, races: DataFrame) -> list[str]:
+    """Dates of the drops that held any of ``races``, oldest first."""
+    held = read_table(spark, lake.deliveries(DATASETS[name].table), "race_id BIGINT, file_date STRING")
+    return sorted(r[0] for r in held.join(races, "race_id", "left_semi").select("file_date").distinct().collect())
+
+
+def remaining_dates(spark: SparkSession, lake: Lake, file_dates: list[str]) -> list[str]:
+    """The given drops without those that were withdrawn from the lake, oldest first."""
+    try:
+        taken = {r[0] for r in read_table(spark, lake.withdrawn, "file_date STRING").collect()}
+    except AnalysisException:
+        taken = set()  # nothing was ever withdrawn
+    return sorted(set(file_dates) - taken)
+
+
 def load_drop(spark: SparkSession, lake: Lake, source, file_date: str, data_source: str,
               mode: str = "upsert", clock=None, facts: tuple[str, ...] = FACTS) -> dict:
     """Load one drop; its dimensions first, then its facts, all of them by default."""
@@ -144,7 +160,7 @@ def load_full(spark: SparkSession, lake: Lake, source, file_date: str, data_sour
 def load_all(spark: SparkSession, lake: Lake, source, data_source: str, mode: str,
              clock=None, file_dates: list[str] | None = None) -> DataFrame:
     """Apply every drop oldest first in ``replace`` or ``upsert`` mode and register the tables; counts afterwards."""
-    for file_date in sorted(file_dates or source.dates("results")):
+    for file_date in remaining_dates(spark, lake, file_dates or source.dates("results")):
         load_drop(spark, lake, source, file_date, data_source, mode, clock)
     register_cleaned(spark, lake)
     counts = stored_counts(spark, lake)

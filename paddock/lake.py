@@ -57,6 +57,15 @@ class Lake:
         """Which races each drop held rows of, one folder per drop."""
         return self.path(DELIVERIES, table)
 
+    def versions(self, table: str) -> str:
+        """Every version of a dimension's entities."""
+        return self.path("versions", table)
+
+    @property
+    def withdrawn(self) -> str:
+        """Dates of deliveries that were taken back."""
+        return self.path(DELIVERIES, "withdrawn")
+
     def database(self, layer: str) -> str:
         return self.processed_db if layer == PROCESSED else self.presentation_db
 

@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .datasets import DATASETS
+from .datasets import DATASETS, DIMENSIONS
 from .jobs import presentation as pres
 from .jobs.loads import ingest_dimension, load_drop
+from .jobs.versions import add_snapshot, stored_versions
 from .jobs.weekly import rebuild, refresh_presentation_for_drop
 from .jobs.weekly import refresh_presentation as _refresh_presentation
+from .jobs.withdraw import withdraw_drop as withdraw
 from .lake import PROCESSED, Lake, register_table
 from .plans import analyses, marts
 from .plans.cleaning import cleaned_schema, partition_column_last
@@ -138,6 +140,15 @@ def rebuild_layers(spark: SparkSession, archive_dir: str) -> DataFrame:
     return counts
 
 
+def dimension_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every version of circuits, races, teams and drivers, from snapshots added one after the other."""
+    lake, source = _lake(spark, "versions"), ArchiveDrops(spark, archive_dir)
+    for name in DIMENSIONS:
+        for d in source.dates(name):
+            add_snapshot(spark, lake, source, name, d)
+    return stored_versions(spark, lake)
+
+
 def restate_marts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Stored wide results of all drops, restated with the newest names, seasons and places."""
     lake, source = _lake(spark, "restate"), ArchiveDrops(spark, archive_dir)
@@ -150,6 +161,14 @@ def restate_marts(spark: SparkSession, archive_dir: str) -> DataFrame:
                       marts.RACE_RESULTS_COLUMNS)
 
 
+def withdraw_drop(spark: SparkSession, archive_dir: str, file_date: str = "2021-03-28") -> DataFrame:
+    """Stored driver standings after all drops were loaded and one of them was taken back."""
+    lake, source = _lake(spark, "withdraw"), ArchiveDrops(spark, archive_dir)
+    rebuild(spark, lake, source, "archive")
+    withdraw(spark, lake, source, file_date, "archive")
+    return read_table(spark, lake.presentation(pres.DRIVER_STANDINGS), marts.STANDINGS_SCHEMA, STANDINGS_COLUMNS)
+
+
 def create_table_as(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Create the scored results as a new named table in a fresh database; read it back."""
     lake = _lake(spark, "ctas")

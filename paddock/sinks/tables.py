@@ -15,6 +15,7 @@ column) is narrow enough for a real ``MERGE INTO`` to replace it.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,10 @@ from pyspark.sql.types import StructType
 from ..functions.columns import load_time
 
 
+# What a broken merge leaves to finish: its staged copy, and how to read and place it.
+NOTE_SCHEMA = "staged STRING, partition_by STRING, columns STRING"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table can be read at ``path``."""
     try:
@@ -100,7 +105,7 @@ def merge_in(spark: SparkSession, merged: DataFrame, path: str, partition_by: st
     """
     staged = staging_path(path)
     clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
-    spark.createDataFrame([(staged, partition_by)], "staged STRING, partition_by STRING").coalesce(1) \
+    spark.createDataFrame([(staged, partition_by, merged.schema.json())], NOTE_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(_pending(path))
     finish_merge(spark, path)
 
@@ -108,21 +113,19 @@ def merge_in(spark: SparkSession, merged: DataFrame, path: str, partition_by: st
 def finish_merge(spark: SparkSession, path: str) -> None:
     """Complete the merge noted beside the table, if any; doing so twice changes nothing."""
     try:
-        notes = spark.read.schema("staged STRING, partition_by STRING").parquet(_pending(path))
+        notes = spark.read.schema(NOTE_SCHEMA).parquet(_pending(path))
     except AnalysisException:
         return  # nothing was ever merged here
-    for staged, partition_by in notes.collect():
-        rows = read_table(spark, staged) if table_exists(spark, staged) else None
-        if rows is not None:
-            replace_partitions(rows, path, partition_by)
+    for staged, partition_by, schema in notes.collect():
+        rows = read_table(spark, staged, StructType.fromJson(json.loads(schema)))
+        replace_partitions(rows, path, partition_by)
         forget_merge(spark, path)
-        if rows is not None:
-            release_staging(spark, staged, rows.schema)
+        release_staging(spark, staged, rows.schema)
 
 
 def forget_merge(spark: SparkSession, path: str) -> None:
     """Drop the note of a broken merge, as after the whole table was overwritten."""
-    spark.createDataFrame([], "staged STRING, partition_by STRING").write.mode("overwrite").parquet(_pending(path))
+    spark.createDataFrame([], NOTE_SCHEMA).write.mode("overwrite").parquet(_pending(path))
 
 
 def empty_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str, values: list) -> None:
