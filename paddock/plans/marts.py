@@ -109,7 +109,8 @@ def restated_results(wide: DataFrame, races: DataFrame, circuits: DataFrame, dri
     return joined.select(*(now[c].alias(c) if c in now else c for c in wide.columns), (~same).alias("changed"))
 
 
-def _standings(history: DataFrame, grain: list[str], rank_by: list[str]) -> DataFrame:
+def standings_by(history: DataFrame, grain: list[str], rank_by: list[str]) -> DataFrame:
+    """Points, wins and rank of each group of ``grain`` among those that share ``rank_by``."""
     agg = history.groupBy(*grain).agg(
         F.sum("points").cast("double").alias("total_points"),
         F.count(is_win("position")).alias("wins"),
@@ -120,17 +121,17 @@ def _standings(history: DataFrame, grain: list[str], rank_by: list[str]) -> Data
 
 def driver_standings(history: DataFrame) -> DataFrame:
     """Per season, driver name and nationality: points, wins and rank in the season."""
-    return _standings(history, ["race_year", "driver_name", "driver_nationality"], ["race_year"])
+    return standings_by(history, ["race_year", "driver_name", "driver_nationality"], ["race_year"])
 
 
 def driver_team_standings(history: DataFrame) -> DataFrame:
     """Driver standings with the team in the grain; ranked across all teams of the season."""
-    return _standings(history, ["race_year", "driver_name", "driver_nationality", "team"], ["race_year"])
+    return standings_by(history, ["race_year", "driver_name", "driver_nationality", "team"], ["race_year"])
 
 
 def constructor_standings(history: DataFrame) -> DataFrame:
     """Per season and team name: points and wins of every car, rank in the season."""
-    return _standings(history, ["race_year", "team"], ["race_year"])
+    return standings_by(history, ["race_year", "team"], ["race_year"])
 
 
 def presentation_order(standings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .datasets import DATASETS, FACTS
-from .plans import analyses, checks, insights, marts
+from .plans import analyses, checks, comparisons, insights, marts, race_course
 from .plans.history import DropHistory
 
 
@@ -234,3 +234,25 @@ def lap_time_quantiles(spark, archive_dir) -> DataFrame:
 
 def distinct_drivers_per_season_approx(spark, archive_dir) -> DataFrame:
     return insights.distinct_drivers_per_season_approx(_h(spark, archive_dir).race_results_history())
+
+
+# the course of races, and comparisons of table states --------------------------
+def race_gaps_by_lap(spark, archive_dir) -> DataFrame:
+    return race_course.race_gaps_by_lap(_h(spark, archive_dir).stored_upsert("lap_times"))
+
+
+def stint_pace(spark, archive_dir) -> DataFrame:
+    h = _h(spark, archive_dir)
+    return race_course.stint_pace(h.stored_upsert("lap_times"), h.stored_upsert("pit_stops"))
+
+
+def standings_changes_by_drop(spark, archive_dir) -> DataFrame:
+    h = _h(spark, archive_dir)
+    first = h.raw("results").select(F.min("file_date")).scalar()
+    return comparisons.standings_changes_by_drop(h.race_results_by_drop(), first)
+
+
+def load_mode_differences(spark, archive_dir) -> DataFrame:
+    h = _h(spark, archive_dir)
+    return comparisons.load_mode_differences(
+        {DATASETS[n].table: (h.stored_replace(n), h.stored_upsert(n)) for n in FACTS})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paddock import reports
-from paddock.plans import analyses, checks, insights, marts
+from paddock.plans import analyses, checks, comparisons, insights, marts, race_course
 
 from compare import assert_same, data_root
 
@@ -53,6 +53,9 @@ CASES = {
     "pole_positions": (reports.pole_positions, insights.POLE_POSITIONS_SQL),
     "quarantined_rows": (reports.quarantined_rows, checks.QUARANTINED_ROWS_SQL),
     "dimension_changes": (reports.dimension_changes, checks.DIMENSION_CHANGES_SQL),
+    "race_gaps_by_lap": (reports.race_gaps_by_lap, race_course.RACE_GAPS_BY_LAP_SQL),
+    "stint_pace": (reports.stint_pace, race_course.STINT_PACE_SQL),
+    "load_mode_differences": (reports.load_mode_differences, comparisons.LOAD_MODE_DIFFERENCES_SQL),
     "season_points_progression": (reports.season_points_progression,
                                   insights.SEASON_POINTS_PROGRESSION_SQL),
 }
