@@ -117,8 +117,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no window of any item; columns are kept."""
+    """The documents that hold no window of any item; columns are kept.
+
+    Documents whose text is NULL or has no words stay; those without an id are told apart by their texts.
+    """
     places = contained_windows(docs, stored(item_windows(items, window), "windows"))
-    hit = stored(places.select("doc_id", "text_hash").distinct(), "hit")
-    hashed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return hashed.join(hit, same_keys(hashed, hit, ["doc_id", "text_hash"]), "left_anti").select(*docs.columns)
+    hit = stored(places.select("doc_id", F.col("text_hash").alias("_text_hash")).distinct(), "hit")
+    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return hashed.join(hit, same_keys(hashed, hit, ["doc_id", "_text_hash"]), "left_anti").select(*docs.columns)

@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 7, most_repeats: int
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), most_repeats)
     shuffled = sized.select("source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("_mixed"), "doc_id",
                             F.lit(1).cast("long").alias("_one"), *carried)
-    placed = with_totals_before(shuffled, ["source", "size", "_mixed", "doc_id"], {"_before": "_one"}, "source")
+    placed = with_totals_before(shuffled, ["source", "size", "_mixed", "doc_id", *carried], {"_before": "_one"}, "source")
     joined = placed.join(targets, same_keys(placed, targets, ["source"]), "left")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # Multiples of 1/1024 stay exact in the sums below.

@@ -87,8 +87,9 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple
     return score
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 9000, most_pool: int = 9000) -> DataFrame:
-    """Add quality: struct of content, metadata and score, each the probability of good quality.
+def with_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 9000, most_pool: int = 9000,
+                 name: str = "quality") -> DataFrame:
+    """Add a column, ``quality`` unless ``name`` says otherwise: struct of content, metadata and score, each the probability of good quality.
 
     Learns from at most ``most_labelled`` rows of (doc_id, quality) in ``labels``
     and ``most_pool`` unlabelled documents, both picked by hash of their id;
@@ -116,7 +117,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 9000,
                                ).toPandas().sort_values("order", kind="stable")
     told = learn[learn["quality"].notna()]
     if told["quality"].nunique() < 2:
-        return docs.withColumn("quality", F.expr(
+        return docs.withColumn(name, F.expr(
             "named_struct('content', 1.0D, 'metadata', 1.0D, 'score', 1.0D)"))
     pool = learn[learn["quality"].isna()]
 
@@ -130,9 +131,13 @@ def with_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 9000,
         rows = pd.DataFrame({"text": text, "lang": lang, "source": source, "n_chars": n_chars})
         return pd.DataFrame(scorer(views(rows)), columns=["content", "metadata", "score"])
 
-    return docs.withColumn("quality", quality(*COLUMNS))
+    return docs.withColumn(name, quality(*COLUMNS))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents whose quality scores ``least`` or more, with their own columns."""
-    return with_quality(docs, labels).where(F.col("quality.score") >= least).select(*docs.columns)
+    """The documents whose quality scores ``least`` or more, with their own columns.
+
+    NULLs are scored like empty texts or as values of their own, never dropped for being NULL.
+    """
+    scored = with_quality(docs, labels, name="_quality")
+    return scored.where(F.col("_quality.score") >= least).select(*docs.columns)

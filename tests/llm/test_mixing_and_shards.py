@@ -73,3 +73,11 @@ def test_shards_of_odd_rows(odd_docs, no_docs):
     rows = document_shards(odd_docs, 4).collect()
     assert len(rows) == 10 and {r.size for r in rows if r.doc_id in (4, 5)} == {1}
     assert document_shards(no_docs, 4).count() == 0
+
+
+def test_mix_without_ids_is_the_same_in_any_partitioning(spark, words):
+    """Made-up rows of equal size without ids: their texts settle which are taken."""
+    docs = spark.createDataFrame([(None, words(i, 5), "ab"[i % 3 == 0]) for i in range(90)], "doc_id long, text string, source string")
+    taken = [sorted(r.text for r in mixed_documents(docs.repartition(n, "text"), word_count(F.col("text"))).collect())
+             for n in (1, 7)]
+    assert taken[0] == taken[1] and len(set(taken[0])) < 90

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.llm.decontaminate import benchmark_overlap, clean_documents
 from paddock.llm.links import components
@@ -99,6 +100,8 @@ def test_benchmark_passages(spark, odd_docs, no_docs, words):
     assert clean.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in clean.collect()) == [0, 4, 5, 8]
     assert clean_documents(odd_docs, items.where("false")).count() == 10
+    own = clean_documents(odd_docs.withColumn("text_hash", F.lit("own")), items).select("text_hash").distinct().collect()
+    assert [r.text_hash for r in own] == ["own"]
     assert benchmark_overlap(no_docs, items).count() == 0
 
 
