@@ -7,7 +7,7 @@ import random
 import pytest
 
 from paddock.datasets import DATASETS, DIMENSIONS
-from paddock.jobs.versions import add_snapshot, stored_versions
+from paddock.jobs.versions import add_snapshot, stored_versions, version_schema
 from paddock.lake import Lake
 
 DATES = ["2021-03-21", "2021-03-28", "2021-04-04", "2021-04-11"]
@@ -44,29 +44,22 @@ def test_versions_equal_brute_force(spark, scratch):
     for d in DATES[:-1]:
         add_snapshot(spark, lake, source, "constructors", d)
     add_snapshot(spark, lake, wrong, "constructors", DATES[-1])
+    for name in set(DIMENSIONS) - {"constructors"}:
+        spark.createDataFrame([], version_schema(name)).write.parquet(lake.versions(DATASETS[name].table))
     for _ in range(2):
         add_snapshot(spark, lake, source, "constructors", DATES[-1])
-        for name in set(DIMENSIONS) - {"constructors"}:
-            if _ == 0:
-                spark.createDataFrame([], schema_of(name)).write.parquet(lake.versions(DATASETS[name].table))
         found = [tuple(r)[1:] for r in stored_versions(spark, lake).where("dimension = 'constructors'").collect()]
         assert sorted(found, key=str) == expected(source.teams)
     with pytest.raises(ValueError):
         add_snapshot(spark, lake, source, "constructors", DATES[0])
 
 
-def schema_of(name: str):
-    from paddock.jobs.versions import version_schema
-
-    return version_schema(name)
-
-
 def test_a_delivery_that_undoes_all_changes_leaves_nothing_closed(spark, scratch):
     lake, source, wrong = Lake(scratch), MadeUpSnapshots(spark, 3), MadeUpSnapshots(spark, 4)
     source.teams[DATES[1]] = source.teams[DATES[0]]
     add_snapshot(spark, lake, source, "constructors", DATES[0])
     add_snapshot(spark, lake, wrong, "constructors", DATES[1])
     add_snapshot(spark, lake, source, "constructors", DATES[1])
-    stored = spark.read.schema(schema_of("constructors")).parquet(lake.versions("constructors_cleaned"))
+    stored = spark.read.schema(version_schema("constructors")).parquet(lake.versions("constructors_cleaned"))
     assert stored.count() == len(source.teams[DATES[0]])
     assert stored.where("valid_to is not null or valid_from > '2021-03-21'").isEmpty()
