@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .datasets import DATASETS, FACTS
-from .plans import analyses, checks, comparisons, insights, marts, race_course
+from .plans import analyses, checks, comparisons, insights, marts, race_course, strength
 from .plans.history import DropHistory
 
 
@@ -218,6 +218,11 @@ def teammate_head_to_head(spark, archive_dir) -> DataFrame:
     return insights.teammate_head_to_head(_h(spark, archive_dir).race_results_history())
 
 
+def driver_strength_by_teammates(spark, archive_dir) -> DataFrame:
+    """Drivers of all eras rated apart from their cars."""
+    return strength.driver_strength(teammate_head_to_head(spark, archive_dir))
+
+
 def pole_positions(spark, archive_dir) -> DataFrame:
     h = _h(spark, archive_dir)
     return insights.pole_positions(h.stored_upsert("qualifying"), h.newest_snapshot("races"))
