@@ -9,17 +9,31 @@ from pyspark.sql import functions as F
 from paddock.llm.stored import stored
 
 
-def dealt_pairs(rows: DataFrame, group: list[str], node: str, most: int) -> DataFrame:
+def dealt_pairs(rows: DataFrame, group: list[str], node: str, most: int, shared: DataFrame | None = None) -> DataFrame:
     """Deal each group's rows into slices so that any two rows meet in exactly one task.
 
     A group of up to ``most`` rows is one slice. A larger one has several, and
     its rows are repeated for each pair of slices (``low``, ``high``). Groups are
     bundled by ``task`` to keep tasks few; each row knows its ``slice``.
+
+    ``shared`` may hold (node, key) rows, a node's keys. Then only nodes with a key in
+    common are sure to meet, and a large group's row goes to another slice only
+    if one of its keys is there: long chains of rows that each resemble only the
+    next cost in proportion to their length.
     """
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / F.lit(most)).cast("int").alias("_slices"))
     total = rows.count()
     sliced = rows.join(sizes, group).withColumn("slice", F.pmod(F.hash(node), "_slices"))
-    met = sliced.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    if shared is None:
+        met = sliced.withColumn("_other", every)
+    else:
+        large = sliced.where("_slices > 1")
+        placed = shared.join(large.select(node, "slice"), node)
+        there = placed.groupBy("key", F.col("slice").alias("_other")).agg(F.count("*").alias("_rows"))
+        others = placed.join(there, "key").where("slice != _other or _rows > 1").select(node, "_other").distinct()
+        met = sliced.where("_slices = 1").withColumn("_other", F.lit(0)).unionByName(
+            large.join(others, node).select(*sliced.columns, "_other"))
     bundle = F.pmod(F.xxhash64(*group), F.lit(total // most + 1))
     return met.select("*", F.least("slice", "_other").alias("low"), F.greatest("slice", "_other").alias("high")) \
         .withColumn("task", F.when(F.col("_slices") == 1, bundle).otherwise(F.xxhash64(*group, "low", "high"))) \

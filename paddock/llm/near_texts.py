@@ -77,8 +77,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 
     Texts are compared by their distinct runs of five lower-cased words. Equal
     sets are one class, named by its smallest doc_id, and are compared once.
-    Classes that share a prefix in any tree of the forest form a group; in it all
-    pairs are verified exactly, large groups slice by slice. n_links counts the
+    Classes that share a prefix in any tree of the forest are compared exactly, in
+    tasks of bounded size, each pair once. n_links counts the
     other rows at ``similarity`` or above; component_id is the smallest doc_id
     reachable through links. Texts without words, NULL ones too, link with
     nothing. Repeated rows are copies of each other.
@@ -130,7 +130,8 @@ def rooted_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
             found.append(pd.DataFrame({"node": part["node"], "root": root, "links": links})[links > 0])
         return pd.concat(found)
 
-    met = dealt_pairs(stored(with_text, "members"), ["root"], "node", 512)
+    keys = tries.select("node", F.xxhash64("tree", "prefix").alias("key"))
+    met = dealt_pairs(stored(with_text, "members"), ["root"], "node", 512, keys)
     links = stored(met.groupBy("task").applyInPandas(verify, "node string, root string, links long"), "links")
     return with_components(signed.drop("prefixes"), classes, links, "doc_id")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm.decontaminate import benchmark_overlap, clean_documents
-from paddock.llm.links import components
+from paddock.llm.links import components, dealt_pairs
 from paddock.llm.near_texts import near_duplicates, shingle_sets, without_near_duplicates
 from paddock.llm.near_vectors import near_vectors
 
@@ -29,6 +29,20 @@ def test_components_of_chains_and_rings(spark):
     assert {r.node: r.root for r in found} == {n: expected[n] for p in pairs if p[0] != p[1] for n in p}
 
 
+def test_rows_of_a_long_chain_meet_their_neighbours_only(spark):
+    """Each row shares a key with the next; small groups stay whole."""
+    rows = spark.createDataFrame([(i, 0) for i in range(300)] + [(i, i // 4) for i in range(400, 420)], "node long, root long")
+    keys = spark.createDataFrame([(i, k) for i in range(420) for k in (i, i + 1)], "node long, key long")
+    tasks = {}
+    for r in dealt_pairs(rows, ["root"], "node", 10, keys).collect():
+        tasks.setdefault((r.root, r.low, r.high), []).append((r.node, r.slice))
+    met = [(a, b) for (_, low, high), part in tasks.items() for a, s in part for b, t in part
+           if a < b and (low == high or s != t)]
+    assert len(met) == len(set(met)) < 300 * 5
+    assert {(i, i + 1) for i in range(299)} <= set(met)
+    assert {(a, b) for a in range(400, 420) for b in range(a + 1, 420) if a // 4 == b // 4} <= set(met)
+
+
 def test_near_texts_equal_brute_force(spark):
     """Made-up texts with a few words changed; one group exceeds a slice."""
     pick = random.Random(3)
