@@ -30,8 +30,11 @@ def dealt_pairs(rows: DataFrame, group: list[str], node: str, most: int, shared:
     else:
         large = sliced.where("_slices > 1")
         placed = shared.join(large.select(node, "slice"), node)
-        there = placed.groupBy("key", F.col("slice").alias("_other")).agg(F.count("*").alias("_rows"))
-        others = placed.join(there, "key").where("slice != _other or _rows > 1").select(node, "_other").distinct()
+        there = placed.groupBy("key", "slice").agg(F.count("*").alias("rows")).groupBy("key").agg(
+            F.collect_list(F.struct("slice", "rows")).alias("_there"))
+        others = placed.join(there, "key").select(node, F.expr(
+            "filter(_there, x -> x.slice != slice or x.rows > 1).slice").alias("_others")).groupBy(node).agg(
+            F.explode(F.array_distinct(F.flatten(F.collect_list("_others")))).alias("_other"))
         met = sliced.where("_slices = 1").withColumn("_other", F.lit(0)).unionByName(
             large.join(others, node).select(*sliced.columns, "_other"))
     bundle = F.pmod(F.xxhash64(*group), F.lit(total // most + 1))
