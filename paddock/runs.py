@@ -20,13 +20,13 @@ from .jobs.versions import add_snapshot, stored_versions
 from .jobs.weekly import rebuild, refresh_presentation_for_drop
 from .jobs.weekly import refresh_presentation as _refresh_presentation
 from .jobs.withdraw import withdraw_drop as withdraw
-from .lake import PROCESSED, Lake, register_table
+from .lake import PROCESSED, RACES_PER_FOLDER, Lake, register_table
 from .plans import analyses, marts
 from .plans.cleaning import cleaned_schema, partition_column_last
 from .plans.history import DropHistory
 from .session import new_run_folder
 from .sinks import tables as sinks
-from .sinks.tables import read_table, replace_partitions, write_parquet_path
+from .sinks.tables import clustered, read_table, replace_races, staging_path, write_parquet_path
 from .sources.archive import drop_dates, read_archive
 from .sources.drops import ArchiveDrops
 
@@ -35,7 +35,7 @@ RESULTS_COLUMNS = DATASETS["results"].cleaned_columns + ["data_source", "file_da
 
 def _lake(spark: SparkSession, label: str) -> Lake:
     tag = uuid.uuid4().hex[:8]
-    return Lake(new_run_folder(spark, label), f"f1_processed_{tag}", f"f1_presentation_{tag}")
+    return Lake(new_run_folder(spark, label), f"f1_processed_{tag}", f"f1_presentation_{tag}", RACES_PER_FOLDER)
 
 
 def _dates(spark: SparkSession, archive_dir: str) -> list[str]:
@@ -187,27 +187,33 @@ def partition_column_last_batch(spark: SparkSession, archive_dir: str, file_date
 
 
 def drop_partitions_append(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Replace races by dropping each incoming race's partition, then appending the batch.
+    """Replace races by dropping the partitions that hold incoming races, then appending the batch.
 
-    Uses a managed catalog table partitioned by ``race_id``: dropping a
-    partition of a managed table removes its folder. The batch's race ids (one
-    per race in the drop) name the partitions to drop.
+    Uses a managed catalog table partitioned by ranges of race ids: dropping a
+    partition of a managed table removes its folder. The other races of these
+    partitions are set aside before and appended with the batch.
     """
     lake = _lake(spark, "drop-append")
     db = lake.processed_db
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake.layer(PROCESSED)}'")
-    table = f"{db}.results_cleaned"
+    table, part = f"{db}.results_cleaned", lake.race_partition()
     batches = DropHistory(spark, archive_dir).replace_batches("results").select(*RESULTS_COLUMNS)
     for d in _dates(spark, archive_dir):
-        batch = partition_column_last(batches.where(F.col("file_date") == F.lit(d)), "race_id")
+        batch = partition_column_last(lake.with_race_partition(batches.where(F.col("file_date") == F.lit(d))), part)
         if not spark.catalog.tableExists(table):
-            batch.write.format("parquet").partitionBy("race_id").saveAsTable(table)
+            clustered(batch, part).write.format("parquet").partitionBy(part).saveAsTable(table)
             continue
-        races = [r[0] for r in batch.select("race_id").distinct().collect()]
-        if races:
-            specs = ", ".join(f"PARTITION (race_id = {int(r)})" for r in races)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-        batch.write.mode("append").insertInto(table)
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        if not touched:
+            continue
+        others = spark.table(table).where(F.col(part).isin(touched)).join(
+            batch.select("race_id").distinct(), "race_id", "left_anti")
+        staged = staging_path(f"{lake.root}/results_cleaned")
+        others.select(*batch.columns).unionAll(batch).write.parquet(staged)
+        specs = ", ".join(f"PARTITION ({part} = {int(r)})" for r in touched)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+        rows = read_table(spark, staged, batch.schema)
+        clustered(rows, part).write.mode("append").insertInto(table)
     return spark.table(table).select(*RESULTS_COLUMNS)
 
 
@@ -250,5 +256,5 @@ def replace_results(spark: SparkSession, archive_dir: str) -> DataFrame:
     batches = DropHistory(spark, archive_dir).replace_batches("results").select(*RESULTS_COLUMNS)
     path = lake.processed("results_cleaned")
     for d in _dates(spark, archive_dir):
-        replace_partitions(batches.where(F.col("file_date") == F.lit(d)), path, "race_id")
+        replace_races(spark, lake, batches.where(F.col("file_date") == F.lit(d)), path)
     return read_table(spark, path, cleaned_schema(spark, "results"), RESULTS_COLUMNS)

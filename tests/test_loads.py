@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from paddock import runs
 from paddock.datasets import DATASETS
 from paddock.jobs import loads, presentation, weekly
 from paddock.lake import Lake
@@ -106,3 +107,11 @@ def test_grouped_race_folders_give_the_same_rows(spark, archive, scratch, mode):
     assert _rows(_stored(spark, lake)) == _rows(expected)
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{lake.processed('results_cleaned')}/race_folder=*"))
     assert folders == ["race_folder=0", "race_folder=2"]
+
+
+@pytest.mark.parametrize("query", [
+    runs.race_results_history, runs.race_results_replace_history, runs.drop_partitions_append, runs.restate_marts])
+def test_runs_store_many_races_in_few_folders(spark, archive, query):
+    stored = query(spark, archive)
+    assert stored.select("race_id").distinct().count() > 1
+    assert len({os.path.dirname(path) for path in stored.inputFiles()}) == 1
