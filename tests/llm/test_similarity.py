@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm.decontaminate import benchmark_overlap, clean_documents
+from paddock.llm import near_vectors as near_vectors_module
 from paddock.llm.links import components, dealt_pairs
 from paddock.llm.near_texts import near_duplicates, shingle_sets, without_near_duplicates
 from paddock.llm.near_vectors import near_vectors
+from paddock.llm.stored import stored
 
 
 def roots(n: int, pairs: list[tuple[int, int]]) -> list[int]:
@@ -122,3 +124,27 @@ def test_benchmark_passages(spark, odd_docs, no_docs, words):
 def test_a_single_vector_links_with_nothing(spark):
     rows = spark.createDataFrame([(1, [1.0, 2.0], 1)], "vec_id long, embedding array<double>, label int")
     assert [(r.vec_id, r.n_links, r.component_id) for r in near_vectors(rows).collect()] == [(1, 0, 1)]
+
+
+def test_near_vectors_are_sent_a_few_times_only(spark, monkeypatch):
+    """Made-up vectors of one label, more than a task takes: all links are found, from few rows."""
+    pick = np.random.default_rng(5)
+    centres = pick.normal(size=(150, 16))
+    vectors = centres[pick.integers(0, 150, 900)] + pick.normal(size=(900, 16)) * 0.12
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    written = []
+
+    def counted(df, label):
+        kept = stored(df, label)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(near_vectors_module, "stored", counted)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                 "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in near_vectors(rows, most=400).collect()}
+    assert [found[i].n_links for i in range(900)] == linked.sum(1).tolist()
+    assert [found[i].component_id for i in range(900)] == roots(900, list(zip(*map(np.ndarray.tolist, np.nonzero(linked)))))
+    assert sum(written) < 6 * 900
