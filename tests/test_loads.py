@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import threading
 
 import pytest
 
@@ -13,6 +14,7 @@ from paddock.jobs import loads, presentation, weekly
 from paddock.lake import Lake
 from paddock.plans.cleaning import cleaned_schema
 from paddock.plans.history import DropHistory
+from paddock.session import side_by_side
 from paddock.sinks.tables import read_table
 from paddock.sources.drops import ArchiveDrops
 
@@ -115,3 +117,9 @@ def test_runs_store_many_races_in_few_folders(spark, archive, query):
     stored = query(spark, archive)
     assert stored.select("race_id").distinct().count() > 1
     assert len({os.path.dirname(path) for path in stored.inputFiles()}) == 1
+
+
+def test_steps_run_side_by_side(spark):
+    """Each step waits for the others, so one after the other they would never end."""
+    together = threading.Barrier(3, timeout=20)
+    assert side_by_side(spark, [lambda i=i: (together.wait(), i)[1] for i in range(3)]) == [0, 1, 2]
