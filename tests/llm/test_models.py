@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from paddock.llm.context_mixing import END, lm_scores, text_slices, tokens
+from paddock.llm import context_mixing
+from paddock.llm.context_mixing import (BITS, END, PAIR, learn_weights, lm_scores, mixed_logs, pair, summed, text_slices,
+                                        tokens)
 from paddock.llm.quality import good_documents, with_quality
 from paddock.llm.toxicity import score_toxicity, train_toxicity
 
@@ -85,6 +88,26 @@ def test_lm_scores_tell_all_contexts_apart(spark):
     assert base < -4 and score > -1
 
 
+def test_mixing_weights_fit_every_triple(monkeypatch):
+    """Made-up counts: all tokens take part, and the weights are where their likelihood is greatest."""
+    pick = np.random.default_rng(3)
+    keys = np.unique(pick.integers(0, 40, (3000, 3)) @ (1 << np.array([PAIR, BITS, 0])))
+    times = pick.integers(0, 4, len(keys))
+    pairs = [summed(pair(keys, kind), times) for kind in (1, 2)]
+    fits = []
+
+    def noted(inputs, seen):
+        weights = learn_weights(inputs, seen)
+        missed = 1 / (1 + np.exp(weights @ inputs))
+        fits.append((seen.sum(), np.abs(inputs @ (seen * missed) - (weights - 1 / len(inputs))).max()))
+        return weights
+
+    monkeypatch.setattr(context_mixing, "learn_weights", noted)
+    mixed_logs(keys, times, pairs, np.bincount(keys & (1 << BITS) - 1, times, 1 << BITS).astype(np.int64))
+    assert {seen for seen, _ in fits} == {times.sum()}
+    assert max(slope for _, slope in fits) < times.sum() / 1000
+
+
 def test_good_documents_keep_a_column_named_quality(spark):
     docs = made_up(spark, 200).withColumn("quality", F.lit("own"))
     labels = docs.selectExpr("doc_id", "int(doc_id % 7 != 0) as quality")
