@@ -76,10 +76,8 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
         record_delivery(lake, name, file_date, accepted)
         release_staging(spark, staged_path, batch.schema)
         return {"path": path}
-    staged, staged_path = _materialize(spark, batch, path)
-    marked, marked_path = merge_batch(spark, lake, name, file_date, staged)
+    marked, marked_path = merge_batch(spark, lake, name, file_date, batch)
     record_delivery(lake, name, file_date, marked)
-    release_staging(spark, staged_path, batch.schema)
     release_staging(spark, marked_path, marked.schema)
     return {"path": path}
 
@@ -95,9 +93,10 @@ def merge_batch(spark: SparkSession, lake: Lake, name: str, file_date: str,
     path = lake.processed(ds.table)
     marked, marked_path = _materialize(
         spark, mark_keyed_batch(batch, ds.required, ds.merge_key, ds.pair_key), path)
-    write_quarantine(lake, name, file_date, marked.where(F.col("reason").isNotNull()))
-    upsert_races(spark, lake, marked.where(F.col("reason").isNull()).drop("reason"), path,
-                 list(ds.merge_key))
+    accepted = marked.where(F.col("reason").isNull()).drop("reason")
+    side_by_side(spark, [
+        partial(upsert_races, spark, lake, accepted, path, list(ds.merge_key)),
+        partial(write_quarantine, lake, name, file_date, marked.where(F.col("reason").isNotNull()))])
     return marked, marked_path
 
 

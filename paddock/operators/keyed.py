@@ -44,40 +44,40 @@ def mark_keyed_batch(
 
     Returns distinct rows with a ``reason`` column, which is NULL for accepted
     ones. All grouping includes ``drop_column``, so batches of
-    several drops are validated independently in one job. Rows are
-    hash-partitioned once on the drop and the pair (or key), which serves the
+    several drops are validated independently in one job, which reads the batch once.
+    Rows are hash-partitioned once on the drop and the pair (or key), which serves the
     exact dedupe and the pair window; with a pair key, the surviving rows are
     re-hashed on their merge key for the final check.
     """
     values = list(value_columns or [c for c in batch.columns if c != "ingestion_date"])
     # Hash on the full pair (or key): no single race or driver can pile up in
     # one task, and this one shuffle serves the exact dedupe and the pair window.
-    group = [drop_column, *(pair_key or merge_key)]
-
-    has_null = _any_null(required)
-    null_rows = batch.where(has_null).dropDuplicates(values).withColumn("reason", F.lit("null_key"))
+    # Rows without a key are told apart by a hash of their values, so they don't pile up either.
+    group = [drop_column, *(pair_key or merge_key), "_keyless"]
     keyed = (
-        batch.where(~has_null)
+        batch.withColumn("_keyless", F.when(_any_null(required), F.xxhash64(*values)))
         .repartition(*[F.col(c) for c in group])
-        .dropDuplicates(values)
+        .dropDuplicates([*values, "_keyless"])
     )
-    by_key = Window.partitionBy(drop_column, *merge_key)
+    keyless = F.col("_keyless").isNotNull()
+    by_key = Window.partitionBy(drop_column, *merge_key, "_keyless")
     pair_conflict = F.lit(False)
     if pair_key:
         id_col = merge_key[0]
-        by_pair = Window.partitionBy(drop_column, *pair_key)
+        by_pair = Window.partitionBy(*group)
         keyed = keyed.withColumn("_min_id", F.min(id_col).over(by_pair))
         keyed = keyed.withColumn(
             "_at_min", F.count(F.when(F.col(id_col) == F.col("_min_id"), F.lit(1))).over(by_pair)
         )
         pair_conflict = F.col("_at_min") > 1
-        keyed = keyed.where(pair_conflict | (F.col(id_col) == F.col("_min_id")))
+        keyed = keyed.where(keyless | pair_conflict | (F.col(id_col) == F.col("_min_id")))
     # Rows of different pairs that still share a merge key cannot both be merged;
     # with a pair key, this window re-hashes the rows that are left on their merge key.
     sharing = F.count(F.when(~pair_conflict, F.lit(1))).over(by_key)
     keyed = keyed.withColumn("_rows", sharing)
-    keyed = keyed.withColumn("reason", F.when(pair_conflict | (F.col("_rows") > 1), F.lit("conflict")))
-    return keyed.drop("_min_id", "_at_min", "_rows").unionByName(null_rows)
+    keyed = keyed.withColumn("reason", F.when(keyless, F.lit("null_key")).when(
+        pair_conflict | (F.col("_rows") > 1), F.lit("conflict")))
+    return keyed.drop("_keyless", "_min_id", "_at_min", "_rows")
 
 
 def validate_keyed_batch(

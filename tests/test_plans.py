@@ -41,3 +41,15 @@ def test_season_filter_prunes_partitions(spark, scratch):
     plan = _plan(sliced)
     assert "PartitionFilters: [isnotnull(race_year" in plan and "(race_year" in plan
     assert [r.driver_name for r in sliced.collect()] == ["b"]
+
+
+def test_validation_reads_its_batch_once(spark, scratch):
+    from paddock.operators.keyed import mark_keyed_batch
+
+    path = f"{scratch}/batch"
+    spark.createDataFrame([("d", 1, 7, "a"), ("d", 1, None, "b")], "file_date STRING, k BIGINT, p BIGINT, v STRING") \
+        .write.parquet(path)
+    marked = mark_keyed_batch(spark.read.parquet(path), ("k", "p"), ("k", "p"))
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+    assert {(r.v, r.reason) for r in marked.collect()} == {("a", None), ("b", "null_key")}
