@@ -83,3 +83,16 @@ def test_default_classification_is_the_last_race_of_its_season(spark, scratch):
     assert [(r.race_id, r.driver_id) for r in runs.race_classification(spark, archive).collect()] == [
         (2, 2), (2, 1), (2, 3)]
     assert runs.race_classification(spark, archive, 1999).isEmpty()
+
+
+def test_presentation_does_not_wait_for_facts_it_does_not_use(spark, monkeypatch):
+    from threading import Event
+
+    from paddock.jobs import weekly
+
+    presented, waited = Event(), []
+    monkeypatch.setattr(weekly, "load_drop", lambda *a, **k: None)
+    monkeypatch.setattr(weekly, "refresh_presentation_for_drop", lambda *a, **k: presented.set() or [2021])
+    monkeypatch.setattr(weekly, "ingest_fact", lambda *a, **k: waited.append(presented.wait(20)))
+    assert weekly.process_drop(spark, None, None, "2021-03-21", "test") == [2021]
+    assert waited == [True, True, True]
