@@ -71,9 +71,9 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
         staged, staged_path = _materialize(spark, batch, path)
         rejected = staged.where(F.col("race_id").isNull()).withColumn("reason", F.lit("null_key"))
         accepted = staged.where(F.col("race_id").isNotNull())
-        replace_races(spark, lake, accepted, path)
-        write_quarantine(lake, name, file_date, rejected)
-        record_delivery(lake, name, file_date, accepted)
+        side_by_side(spark, [partial(replace_races, spark, lake, accepted, path),
+                             partial(write_quarantine, lake, name, file_date, rejected),
+                             partial(record_delivery, lake, name, file_date, accepted)])
         release_staging(spark, staged_path, batch.schema)
         return {"path": path}
     marked, marked_path = merge_batch(spark, lake, name, file_date, batch)

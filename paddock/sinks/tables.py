@@ -83,6 +83,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame; the limit lets Spark write it without starting Python on the executors."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def staging_path(path: str) -> str:
     """A fresh staging folder beside the table for one merge."""
     return f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
@@ -90,7 +95,7 @@ def staging_path(path: str) -> str:
 
 def release_staging(spark: SparkSession, staged: str, schema: StructType) -> None:
     """Free the staged copy (a folder this merge made) by overwriting it with no rows."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(staged)
+    no_rows(spark, schema).write.mode("overwrite").parquet(staged)
 
 
 def _pending(path: str) -> str:
@@ -105,7 +110,8 @@ def merge_in(spark: SparkSession, merged: DataFrame, path: str, partition_by: st
     """
     staged = staging_path(path)
     clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
-    spark.createDataFrame([(staged, partition_by, merged.schema.json())], NOTE_SCHEMA).coalesce(1) \
+    note = {"staged": staged, "partition_by": partition_by, "columns": merged.schema.json()}
+    spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in note.items())) \
         .write.mode("overwrite").parquet(_pending(path))
     finish_merge(spark, path)
 
@@ -125,7 +131,7 @@ def finish_merge(spark: SparkSession, path: str) -> None:
 
 def forget_merge(spark: SparkSession, path: str) -> None:
     """Drop the note of a broken merge, as after the whole table was overwritten."""
-    spark.createDataFrame([], NOTE_SCHEMA).write.mode("overwrite").parquet(_pending(path))
+    no_rows(spark, NOTE_SCHEMA).write.mode("overwrite").parquet(_pending(path))
 
 
 def empty_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str, values: list) -> None:
@@ -133,7 +139,7 @@ def empty_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_
 
     Each of them keeps an empty file and takes a small job of its own.
     """
-    nothing = spark.createDataFrame([], rows.drop(partition_by).schema)
+    nothing = no_rows(spark, rows.drop(partition_by).schema)
     for value in values:
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
         nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={folder}")

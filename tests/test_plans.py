@@ -53,3 +53,10 @@ def test_validation_reads_its_batch_once(spark, scratch):
     plan = marked._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parquet") == 1
     assert {(r.v, r.reason) for r in marked.collect()} == {("a", None), ("b", "null_key")}
+
+
+def test_freeing_a_folder_needs_no_python_on_the_executors(spark):
+    from paddock.sinks.tables import no_rows
+
+    plan = no_rows(spark, "k BIGINT")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("LocalRelation <empty>")
