@@ -65,7 +65,8 @@ def ingest_fact(spark: SparkSession, lake: Lake, source, name: str, file_date: s
     batch = cleaned_batch(spark, source, name, file_date, data_source, clock)
     if mode == "full":
         overwrite_races(lake, batch, path)
-        record_delivery(lake, name, file_date, batch)
+        # The stored ids, as the batch would parse the raw text again.
+        record_delivery(lake, name, file_date, read_table(spark, path, batch.schema))
         return {"path": path}
     if mode == "replace":
         staged, staged_path = _materialize(spark, batch, path)

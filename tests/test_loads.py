@@ -123,3 +123,10 @@ def test_steps_run_side_by_side(spark):
     """Each step waits for the others, so one after the other they would never end."""
     together = threading.Barrier(3, timeout=20)
     assert side_by_side(spark, [lambda i=i: (together.wait(), i)[1] for i in range(3)]) == [0, 1, 2]
+
+
+def test_full_load_notes_delivered_races_without_parsing_the_delivery_again(spark, archive, scratch, monkeypatch):
+    lake, read_from = Lake(scratch), []
+    monkeypatch.setattr(loads, "record_delivery", lambda lake, name, date, batch: read_from.extend(batch.inputFiles()))
+    loads.ingest_fact(spark, lake, ArchiveDrops(spark, archive), "results", D1, "test", "full")
+    assert read_from and all(lake.processed("results_cleaned") in f for f in read_from)
