@@ -1,9 +1,9 @@
 """Table sinks on plain Parquet: overwrite, partition replacement and keyed merges.
 
 No table format with ``MERGE INTO`` is assumed. A keyed merge is a DataFrame
-job: read only the partitions the batch touches, anti-join them against the
-batch's keys, add the batch, stage the result, then replace those partitions
-with a dynamic partition overwrite. Other partitions keep their files.
+job: partitions without a row that the batch replaces get its rows as further
+files. The others are read, anti-joined against the batch's keys, joined by the
+batch's rows and staged, then replaced with a dynamic partition overwrite.
 
 Guarantees and limits: one writer per table at a time. A merge replaces its
 partitions in one job commit. If a run stops within that commit, rows are missing
@@ -109,7 +109,7 @@ def merge_in(spark: SparkSession, merged: DataFrame, path: str, partition_by: st
     until the table holds it, so a run that stops midway loses nothing.
     """
     staged = staging_path(path)
-    clustered(merged, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
+    merged.write.mode("overwrite").parquet(staged)  # the table's own write brings each partition together
     note = {"staged": staged, "partition_by": partition_by, "columns": merged.schema.json()}
     spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in note.items())) \
         .write.mode("overwrite").parquet(_pending(path))
@@ -150,15 +150,29 @@ def _touched_values(batch: DataFrame, partition_by: str) -> list:
     return [r[0] for r in batch.select(partition_by).distinct().collect()]
 
 
-def _touched_partitions(target: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
-    """The stored rows of the partitions a batch touches.
+def merge_matches(spark: SparkSession, batch: DataFrame, path: str, match: list[str], partition_by: str) -> None:
+    """Add a batch to a stored table, in place of the stored rows that equal it in ``match``.
 
-    The lowest and highest touched value prune the scan; a semi join on the
-    exact values leaves out untouched partitions in between.
+    Only partitions with such a row are rewritten. The others, mostly those of new
+    races, get the batch's rows as further files, before anything is rewritten.
     """
-    touched = batch.select(partition_by).distinct()
-    low, high = touched.agg(F.min(partition_by), F.max(partition_by)).first()
-    return target.where(F.col(partition_by).between(low, high)).join(touched, partition_by, "left_semi")
+    low, high = batch.agg(F.min(partition_by), F.max(partition_by)).first()
+    current = read_table(spark, path, batch.schema, batch.columns).where(F.col(partition_by).between(low, high))
+    matched = batch.select(*match).distinct()
+    held_path = f"{path.rstrip('/')}__staging/held"
+    # Rows without a partition value have no key; the batch's take the place of the stored ones.
+    current.join(matched, match, "left_semi").select(partition_by).unionAll(
+        batch.where(F.col(partition_by).isNull()).select(partition_by)).distinct() \
+        .write.mode("overwrite").parquet(held_path)
+    held = spark.read.schema(batch.select(partition_by).schema).parquet(held_path)
+
+    def inside(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(held, rows[partition_by].eqNullSafe(held[partition_by]), how)
+
+    clustered(inside(batch, "left_anti"), partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    if not held.isEmpty():
+        kept = inside(current, "left_semi").join(matched, match, "left_anti")
+        merge_in(spark, kept.unionByName(inside(batch, "left_semi")), path, partition_by)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
@@ -171,32 +185,26 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     """
     if partition_by not in key:
         raise ValueError("the merge key must include the partition column")
-    columns = batch.columns
     finish_merge(spark, path)
     if not table_exists(spark, path):
         replace_partitions(batch, path, partition_by)
         return
-    current = _touched_partitions(read_table(spark, path, batch.schema, columns), batch, partition_by)
-    kept = current.join(batch.select(*key), key, "left_anti")
-    merge_in(spark, kept.unionByName(batch), path, partition_by)
+    merge_matches(spark, batch, path, key, partition_by)
 
 
 def replace_groups_within_partitions(spark: SparkSession, batch: DataFrame, path: str,
                                      group: str, partition_by: str) -> None:
     """Replace every ``group`` present in the batch when partitions are coarser than groups.
 
-    Inside each touched partition, stored rows of the batch's groups are
+    Inside each partition that holds one of these groups, their stored rows are
     dropped (anti join on the group) and the batch added; other groups of that
     partition are rewritten unchanged.
     """
-    columns = batch.columns
     finish_merge(spark, path)
     if not table_exists(spark, path):
         replace_partitions(batch, path, partition_by)
         return
-    current = _touched_partitions(read_table(spark, path, batch.schema, columns), batch, partition_by)
-    kept = current.join(batch.select(group).distinct(), group, "left_anti")
-    merge_in(spark, kept.unionByName(batch), path, partition_by)
+    merge_matches(spark, batch, path, [group], partition_by)
 
 
 def upsert_races(spark: SparkSession, lake, batch: DataFrame, path: str, key: list[str]) -> None:

@@ -48,6 +48,28 @@ def test_upsert_replaces_matches_inserts_rest_never_deletes(spark, scratch):
     assert _files(path, 2) == untouched
 
 
+def test_new_rows_leave_the_files_of_their_partition_alone(spark, scratch):
+    """Only a row that takes the place of a stored one has its partition rewritten."""
+    path = f"{scratch}/t"
+    add = {"key": lambda rows: T.upsert(spark, rows, path, ["k", "race_id"], "race_id"),
+           "group": lambda rows: T.replace_groups_within_partitions(spark, rows, path, "k", "race_id")}
+    add["key"](spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], SCHEMA))
+    first, second = _files(path, 1), _files(path, 2)
+    add["key"](spark.createDataFrame([(3, 1, "c"), (2, 2, "B")], SCHEMA))
+    add["group"](spark.createDataFrame([(4, 1, "d"), (4, 1, "d")], SCHEMA))
+    assert set(first) < set(_files(path, 1)) and not set(second) & set(_files(path, 2))
+    assert _rows(T.read_table(spark, path, SCHEMA)) == [(1, 1, "a"), (2, 2, "B"), (3, 1, "c"), (4, 1, "d"), (4, 1, "d")]
+
+
+def test_rows_without_a_partition_take_the_place_of_stored_ones(spark, scratch):
+    path = f"{scratch}/t"
+    for value in ("a", "b"):
+        T.replace_groups_within_partitions(
+            spark, spark.createDataFrame([(1, None, value), (2, 2, value)], SCHEMA), path, "k", "race_id")
+    assert {tuple(r) for r in T.read_table(spark, path, SCHEMA, ["k", "race_id", "v"]).collect()} == {
+        (1, None, "b"), (2, 2, "b")}
+
+
 def test_upsert_is_idempotent_on_replay(spark, scratch):
     path = f"{scratch}/t"
     batch = spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], SCHEMA)
