@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,8 @@ from ..functions.columns import load_time
 from ..lake import PRESENTATION, Lake
 from ..plans import marts
 from ..session import side_by_side
-from ..sinks.tables import (create_typed_table, empty_partitions, merge_in, merge_selected, overwrite_table,
-                            read_table, replace_partitions, replace_races, table_exists, upsert_races)
+from ..sinks.tables import (create_typed_table, empty_partitions, finish_merge, merge_in, merge_selected,
+                            overwrite_table, read_table, replace_partitions, replace_races, table_exists, upsert_races)
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +51,7 @@ def merge_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, races:
     """Merge one drop's wide rows on (race_id, driver_id); returns the drop's wide rows."""
     rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock, with_team_id=True)
     path = lake.presentation(RACE_RESULTS)
-    staged = _stage(spark, rows, path)
-    upsert_races(spark, lake, staged, path, ["race_id", "driver_id"])
-    return staged
+    return _stored_once(spark, rows, path, lambda batch: upsert_races(spark, lake, batch, path, ["race_id", "driver_id"]))
 
 
 def replace_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, races: DataFrame,
@@ -61,9 +60,18 @@ def replace_race_results(spark: SparkSession, lake: Lake, batch: DataFrame, race
     """Replace whole races with one drop's wide rows (replace mode)."""
     rows = marts.race_results(batch, races, circuits, drivers, constructors, clock=clock, with_team_id=True)
     path = lake.presentation(table)
-    staged = _stage(spark, rows, path)
-    replace_races(spark, lake, staged, path)
-    return staged
+    return _stored_once(spark, rows, path, lambda batch: replace_races(spark, lake, batch, path))
+
+
+def _stored_once(spark: SparkSession, rows: DataFrame, path: str, store: Callable[[DataFrame], None]) -> DataFrame:
+    """Store a drop's rows and give them back; the first drop, often a long history, is not staged but is the table."""
+    finish_merge(spark, path)
+    if table_exists(spark, path):
+        rows = _stage(spark, rows, path)
+        store(rows)
+        return rows
+    store(rows)
+    return read_table(spark, path, rows.schema, rows.columns)
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -153,3 +153,17 @@ def test_partitions_can_be_emptied(spark, scratch):
     T.replace_partitions(spark.createDataFrame([(1, 1, "a"), (2, None, "b"), (3, 3, "c")], SCHEMA), path, "race_id")
     T.empty_partitions(spark, spark.createDataFrame([], SCHEMA), path, "race_id", [1, None])
     assert _rows(T.read_table(spark, path, SCHEMA)) == [(3, 3, "c")]
+
+
+def test_the_first_drop_is_stored_without_a_staged_copy(spark, scratch):
+    from paddock.jobs.presentation import _stored_once
+
+    path = f"{scratch}/t"
+    for value in ("a", "b"):
+        rows = spark.createDataFrame([(1, 1, value)], SCHEMA)
+        drop = _stored_once(spark, rows, path, lambda r: T.upsert(spark, r, path, ["k", "race_id"], "race_id"))
+        assert _rows(drop) == _rows(T.read_table(spark, path, SCHEMA)) == [(1, 1, value)]
+        assert os.path.exists(f"{path}__staging/drop") == (value == "b")
+    nothing = spark.createDataFrame([], SCHEMA)
+    other = f"{scratch}/empty"
+    assert _rows(_stored_once(spark, nothing, other, lambda r: T.replace_partitions(r, other, "race_id"))) == []
