@@ -8,7 +8,8 @@ batch's rows and staged, then replaced with a dynamic partition overwrite.
 Guarantees and limits: one writer per table at a time. A merge replaces its
 partitions in one job commit. If a run stops within that commit, rows are missing
 until the next write to the table, which first completes the broken merge from its
-staged copy (:func:`finish_merge`). The sink interface (batch, keys, partition
+staged copy (:func:`finish_merge`). If it stops earlier, part of the batch may be stored;
+merging the same batch again completes it. The sink interface (batch, keys, partition
 column) is narrow enough for a real ``MERGE INTO`` to replace it.
 """
 
